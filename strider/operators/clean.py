@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strider.schema import AXES, GRAVITY, UNKNOWN_LABEL
+from strider.session import materialize
 
 
 def drop_missing_axes(df: DataFrame, axes: list[str] = AXES) -> DataFrame:
@@ -21,37 +22,36 @@ def fill_unknown_label(df: DataFrame, label: str = "activity") -> DataFrame:
     return df.withColumn(label, F.coalesce(F.col(label), F.lit(UNKNOWN_LABEL)))
 
 
-def _keep_within(df: DataFrame, axis: str, n_sigma: float) -> Column:
-    """Condition keeping rows of ``df`` within ``n_sigma`` sample standard deviations of the
-    mean of ``axis``; an undefined deviation keeps every row.
-
-    The mean and deviation are scalar subqueries over ``df``; Spark merges the two into one
-    aggregate and reuses any exchange they share with the main plan.
-    """
-    mean = df.select(F.avg(axis)).scalar()
-    std = df.select(F.stddev_samp(axis)).scalar()
-    return std.isNull() | (F.abs(F.col(axis) - mean) <= F.lit(n_sigma) * std)
-
-
-def sigma_clip_conditions(df: DataFrame, axes: list[str] = AXES,
-                          n_sigma: float = 3.0) -> list[Column]:
-    """The clipping condition of each axis in turn; each axis' statistics are taken over the
-    rows that survived the previous axes."""
-    conds: list[Column] = []
+def clip_bounds(df: DataFrame, axes: list[str] = AXES,
+                n_sigma: float = 3.0) -> list[tuple[str, float | None, float | None]]:
+    """Mean and sample standard deviation of each axis in turn, each taken over the rows
+    that survive clipping on the previous axes. Only these scalars reach the driver; pass
+    a materialised ``df`` so each pass is a columnar scan."""
+    bounds = []
     current = df
     for axis in axes:
-        cond = _keep_within(current, axis, n_sigma)
-        conds.append(cond)
-        current = current.filter(cond)
-    return conds
+        mean, std = current.agg(F.avg(axis), F.stddev_samp(axis)).first()
+        bounds.append((axis, mean, std))
+        current = current.filter(_within(axis, mean, std, n_sigma))
+    return bounds
+
 
+def _within(axis: str, mean: float | None, std: float | None, n_sigma: float) -> Column:
+    """Keep rows within ``n_sigma`` standard deviations of ``mean``; an undefined deviation
+    keeps every row."""
+    if std is None or mean is None:
+        return F.lit(True)
+    return F.abs(F.col(axis) - F.lit(float(mean))) <= F.lit(n_sigma) * F.lit(float(std))
 
-def sigma_clip(df: DataFrame, axes: list[str] = AXES, n_sigma: float = 3.0) -> DataFrame:
+
+def sigma_clip(df: DataFrame, axes: list[str] = AXES, n_sigma: float = 3.0,
+               bounds: list[tuple[str, float | None, float | None]] | None = None) -> DataFrame:
     """For each axis in order, drop rows farther than ``n_sigma`` sample standard deviations
     from the mean of the rows still present."""
+    bounds = bounds if bounds is not None else clip_bounds(df, axes, n_sigma)
     out = df
-    for cond in sigma_clip_conditions(df, axes, n_sigma):
-        out = out.filter(cond)
+    for axis, mean, std in bounds:
+        out = out.filter(_within(axis, mean, std, n_sigma))
     return out
 
 
@@ -67,21 +67,38 @@ def derive_magnitudes(df: DataFrame, gravity: float = GRAVITY) -> DataFrame:
     })
 
 
-def clean_samples(samples: DataFrame, n_sigma: float = 3.0) -> DataFrame:
+def complete_samples(samples: DataFrame) -> DataFrame:
+    """Readings with all three axes, missing activity labelled ``'unknown'``."""
+    return fill_unknown_label(drop_missing_axes(samples))
+
+
+def clean_samples(samples: DataFrame, n_sigma: float = 3.0, materialize_input: bool = True
+                  ) -> DataFrame:
     """De-duplicated readings into cleaned readings: drop incomplete rows, label missing
-    activity, clip outliers axis by axis and add the magnitude columns."""
-    complete = fill_unknown_label(drop_missing_axes(samples))
+    activity, clip outliers axis by axis and add the magnitude columns.
+
+    The complete readings are written once to the shared folder (``materialize_input``),
+    so the three clipping passes and the final filter scan a table instead of repeating
+    the de-duplicating shuffle.
+    """
+    complete = complete_samples(samples)
+    if materialize_input:
+        complete = materialize(complete, "complete-samples")
     return derive_magnitudes(sigma_clip(complete, AXES, n_sigma))
 
 
 def cleaning_report(raw: DataFrame, deduped: DataFrame, n_sigma: float = 3.0) -> DataFrame:
     """Rows left and removed by each cleaning step, as one row per step.
 
-    All counts come from one aggregate over the de-duplicated rows with the clipping
-    thresholds as scalar subqueries, plus one count of the raw input.
+    The de-duplicated readings are written once; the clipping bounds come from three
+    columnar passes over them, and all counts from one aggregate plus a count of the raw
+    input.
     """
-    complete = drop_missing_axes(deduped)
-    cx, cy, cz = sigma_clip_conditions(complete, AXES, n_sigma)
+    deduped = materialize(deduped, "deduped-samples")
+    bounds = clip_bounds(complete_samples(deduped), AXES, n_sigma)
+    (_, mx, sx), (_, my, sy), (_, mz, sz) = bounds
+    cx, cy, cz = (_within("acc_x", mx, sx, n_sigma), _within("acc_y", my, sy, n_sigma),
+                  _within("acc_z", mz, sz, n_sigma))
     ok = F.col("acc_x").isNotNull() & F.col("acc_y").isNotNull() & F.col("acc_z").isNotNull()
     counts = deduped.agg(
         F.count(F.lit(1)).alias("dedupe"),
@@ -89,7 +106,7 @@ def cleaning_report(raw: DataFrame, deduped: DataFrame, n_sigma: float = 3.0) ->
         F.count_if(ok & cx).alias("clip_acc_x"),
         F.count_if(ok & cx & cy).alias("clip_acc_y"),
         F.count_if(ok & cx & cy & cz).alias("clip_acc_z"),
-    ).withColumn("input", F.lit(raw.select(F.count(F.lit(1))).scalar()))
+    ).withColumn("input", F.lit(raw.count()))
     steps = ["input", "dedupe", "drop_missing_axes", "clip_acc_x", "clip_acc_y", "clip_acc_z"]
     rows = []
     for i, s in enumerate(steps):

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strider.session import reliable_checkpoint
+from strider.session import materialize
 
 _PID = "__pid"
 _LPOS = "__lpos"
@@ -71,8 +71,8 @@ def running_total(df: DataFrame, keys: list[str], order: list[Column], out: str,
 
     ``order`` must make a total order within each group (end it with a unique column), and
     the key columns must not be null. With no keys the whole table is one series. The rows
-    are written once to the checkpoint folder so that both reads of them see the same
-    partitions, whatever happens to executors.
+    are written once, with their partition ids, to the shared folder, so both reads of them
+    see the same partitions whatever happens to executors.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -87,7 +87,8 @@ def running_total(df: DataFrame, keys: list[str], order: list[Column], out: str,
         T.StructField(_LPOS, T.LongType(), False),
         T.StructField(_LEND, T.LongType(), False),
     ])
-    local = reliable_checkpoint(ranged.mapInPandas(_local_positions(keys, weight), schema))
+    local = materialize(ranged.mapInPandas(_local_positions(keys, weight), schema),
+                        "running-total")
 
     # Last run of each partition: its key and its total there; first key of each partition.
     last = F.max(F.struct(*[F.col(k) for k in keys], F.col(_LEND).alias("total")))

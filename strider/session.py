@@ -82,3 +82,16 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder below the shared folder and return
+    a DataFrame reading it back.
+
+    Used where several passes read the same intermediate result: each pass then scans the
+    written columns it needs instead of recomputing the lineage (and its shuffles).
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name) + "/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
