@@ -22,8 +22,8 @@ from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegress
                                        OneVsRest, RandomForestClassifier)
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.param.shared import HasInputCol, HasOutputCol, HasSeed, Param, Params, \
-    TypeConverters
+from pyspark.ml.param import Params
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol, HasSeed, Param, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,9 +111,9 @@ class PopulationRescale(Transformer, DefaultParamsReadable, DefaultParamsWritabl
 
 def _calibrated(ovr_classifier) -> list[Params]:
     return [OneVsRest(classifier=ovr_classifier, featuresCol="_scaled", labelCol=LABEL,
-                      predictionCol="_ovr_prediction", rawPredictionCol="_margins"),
-            LogisticRegression(featuresCol="_margins", labelCol=LABEL, family="multinomial",
-                               regParam=1e-3, maxIter=200)]
+                      predictionCol="_ovr_prediction"),
+            LogisticRegression(featuresCol="rawPrediction", labelCol=LABEL, family="multinomial",
+                               regParam=1e-3, maxIter=200, rawPredictionCol="_calibrated_raw")]
 
 
 def logistic_grid(n_rows: int) -> list[Candidate]:
