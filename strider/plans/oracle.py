@@ -27,5 +27,6 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Jobs with reference SQL (shared building blocks excluded)."""
-    blocks = {"cleaned_samples", "window_members", "window_signal_values"}
+    blocks = {"cleaned_samples", "window_members", "window_signal_values",
+              "prediction_class_counts", "fold_accuracy", "benchmark_long"}
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in blocks)
