@@ -195,31 +195,83 @@ def axis_histogram(df: DataFrame, axes: list[str] = AXES, bins: int = 50) -> Dat
                     "mean", "std"))
 
 
+# Above this many column pairs the correlation is taken in pair-long form: a wide aggregate
+# of four functions per pair costs seconds of planning and code generation by itself.
+WIDE_CORRELATION_PAIRS = 64
+
+
+def _pearson(cov: Column, sa: Column, sb: Column, n: Column) -> Column:
+    r = F.try_divide(cov, sa * sb)
+    return F.when((n < 2) | (sa == 0) | (sb == 0), F.lit(None)).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns over the rows where both are
-    present, in one aggregate. NULL with fewer than two such rows or a constant column;
-    the diagonal is exactly 1 when defined."""
-    aggs = []
+    present, in one pass. NULL with fewer than two such rows or a constant column; the
+    diagonal is exactly 1 when defined.
+
+    With few columns the pass is one wide aggregate. With many, each row is exploded to one
+    row per pair and aggregated by pair: the partial aggregate combines map-side, so the
+    shuffle carries one row per pair and partition, and the plan stays small.
+    """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    if len(pairs) > WIDE_CORRELATION_PAIRS:
+        per_pair = _pair_long_stats(df, pairs)
+    else:
+        per_pair = _pair_wide_stats(df, pairs)
+    r = _pearson(F.col("cov"), F.col("sa"), F.col("sb"), F.col("n"))
+    r = F.when(F.col("a") == F.col("b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
+    both_ways = F.when(F.col("a") == F.col("b"), F.array(F.struct(F.col("a"), F.col("b"))))\
+        .otherwise(F.array(F.struct(F.col("a"), F.col("b")),
+                           F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    return per_pair.select(F.explode(both_ways).alias("p"), r.cast("double").alias("r")) \
+        .select("p.a", "p.b", "r")
+
+
+def _pair_inputs(a: str, b: str) -> tuple[Column, Column]:
+    both = F.col(a).isNotNull() & F.col(b).isNotNull()
+    return F.when(both, F.col(a)).cast("double"), F.when(both, F.col(b)).cast("double")
+
+
+def _pair_wide_stats(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """``(a, b, cov, sa, sb, n)`` per pair from one aggregate with four functions a pair."""
+    aggs = []
     for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
+        xa, xb = _pair_inputs(a, b)
         aggs += [F.covar_pop(xa, xb).alias(f"c{i}"), F.stddev_pop(xa).alias(f"sa{i}"),
                  F.stddev_pop(xb).alias(f"sb{i}"), F.count(xa).alias(f"n{i}")]
     stats = df.agg(*aggs)
-    structs = []
-    for i, (a, b) in enumerate(pairs):
-        r = F.try_divide(F.col(f"c{i}"), F.col(f"sa{i}") * F.col(f"sb{i}"))
-        r = F.when((F.col(f"n{i}") < 2) | (F.col(f"sa{i}") == 0) | (F.col(f"sb{i}") == 0),
-                   F.lit(None)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                r.cast("double").alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"),
-                                    r.cast("double").alias("r")))
-    return stats.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+    rows = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"c{i}").alias("cov"),
+                     F.col(f"sa{i}").alias("sa"), F.col(f"sb{i}").alias("sb"),
+                     F.col(f"n{i}").alias("n"))
+            for i, (a, b) in enumerate(pairs)]
+    return stats.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+
+
+def _pair_long_stats(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """``(a, b, cov, sa, sb, n)`` per pair from rows exploded to one row per pair. The pairs
+    are column positions in one value array, so the plan holds one lambda, not one
+    expression per pair."""
+    columns = list(dict.fromkeys([c for pair in pairs for c in pair]))
+    at = {c: i for i, c in enumerate(columns)}
+    vals = F.array(*[F.col(c).cast("double") for c in columns])
+    ia = F.array(*[F.lit(at[a]) for a, _ in pairs])
+    ib = F.array(*[F.lit(at[b]) for _, b in pairs])
+
+    def pair_values(k: Column) -> Column:
+        x, y = vals[ia[k]], vals[ib[k]]
+        both = x.isNotNull() & y.isNotNull()
+        return F.struct(k.alias("pair"), F.when(both, x).alias("x"), F.when(both, y).alias("y"))
+
+    long = df.select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(len(pairs) - 1)),
+                                           pair_values)).alias("v")).select("v.*")
+    stats = long.groupBy("pair").agg(
+        F.covar_pop("x", "y").alias("cov"), F.stddev_pop("x").alias("sa"),
+        F.stddev_pop("y").alias("sb"), F.count("x").alias("n"))
+    names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
+    return stats.select(names[F.col("pair")]["a"].alias("a"), names[F.col("pair")]["b"].alias("b"),
+                        "cov", "sa", "sb", "n")
 
 
 def distinct_counts(df: DataFrame, user: str = "user_id", label: str = "activity") -> DataFrame:
