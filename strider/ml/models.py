@@ -109,6 +109,13 @@ class PopulationRescale(Transformer, DefaultParamsReadable, DefaultParamsWritabl
         return dataset.withColumn("_scaled", array_to_vector(arr))
 
 
+def label_metadata(n_classes: int) -> dict:
+    """Column metadata declaring a class-index label with ``n_classes`` values, so every
+    classifier that reads it sizes its output by all classes, also ones absent from a
+    fitting set."""
+    return {"ml_attr": {"type": "nominal", "name": LABEL, "num_vals": n_classes}}
+
+
 def _calibrated(ovr_classifier) -> list[Params]:
     return [OneVsRest(classifier=ovr_classifier, featuresCol="_scaled", labelCol=LABEL,
                       predictionCol="_ovr_prediction"),

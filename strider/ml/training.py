@@ -65,7 +65,8 @@ def prepare(table: DataFrame, row_id: str, label: str, features: str,
     names = F.array(*[F.lit(x) for x in labels])
     rows = (base.join(split, ROW_ID).join(folds, ROW_ID, "left")
             .select(ROW_ID, "label", (F.array_position(names, F.col("label")) - 1)
-                    .cast("double").alias(M.LABEL), array_to_vector("f").alias(M.FEATURES),
+                    .cast("double").alias(M.LABEL, metadata=M.label_metadata(len(labels))),
+                    array_to_vector("f").alias(M.FEATURES),
                     "split", "fold", "user_id"))
     return TrainingData(materialize(rows, "training-rows"), labels, feature_names)
 

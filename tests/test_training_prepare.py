@@ -1,0 +1,29 @@
+"""Preparing a labelled feature table for model search: label indices in code-point order,
+the class count on the label column, and every row in exactly one split and, when it is a
+training row, one fold."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from strider.ml import models as M
+from strider.ml import training as TR
+
+
+def test_prepare_indexes_labels_and_declares_every_class(spark):
+    # Made-up rows: three classes of unequal size and one class with a single row.
+    rows = [(i, "walking" if i % 3 else "sitting", [float(i), float(i % 5)], i % 4)
+            for i in range(60)] + [(100, "Lying", [1.0, 2.0], 1)]
+    df = spark.createDataFrame(rows, "id long, activity string, f array<double>, user long")
+    data = TR.prepare(df, "id", "activity", "f", ["a", "b"], user="user")
+    assert data.labels == ["Lying", "sitting", "walking"]
+    meta = data.rows.schema[M.LABEL].metadata["ml_attr"]
+    assert meta["num_vals"] == 3 and meta["type"] == "nominal"
+    got = data.rows.select(TR.ROW_ID, "label", M.LABEL, "split", "fold").toPandas()
+    assert sorted(got[TR.ROW_ID]) == sorted(r[0] for r in rows)
+    assert (got[M.LABEL] == got["label"].map({"Lying": 0.0, "sitting": 1.0, "walking": 2.0})).all()
+    assert set(got["split"]) == {"train", "test"}
+    train = got[got["split"] == "train"]
+    assert train["fold"].notna().all() and set(train["fold"]) <= {0, 1, 2, 3, 4}
+    assert got[got["split"] == "test"]["fold"].isna().all()
+    assert data.rows.filter(F.col(M.LABEL).isNull()).count() == 0
