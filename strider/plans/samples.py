@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from strider.operators import clean as C
 from strider.operators import profile as P
 from strider.schema import AXES, DERIVED
-from strider.session import run_folder, storage_path
+from strider.session import materialize, run_folder, storage_path
 from strider.sources.samples import (SampleTable, ingest_samples, nan_axes_to_null,
                                      read_motion_samples)
 from strider.sources.stores import load_samples, save_samples
+from strider.sources.tables import read_table
 
 NUMERIC_SUMMARY_COLUMNS = ["sample_id", "recording_id", "user_id", "session_id", "timestamp",
                            *AXES, *DERIVED]
@@ -99,3 +100,51 @@ def sample_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_folder(spark, "cleaned-samples") + "/samples"
     save_samples(cleaned_samples(spark, tables_dir), path)
     return load_samples(spark, path)
+
+
+# A reading beyond this many m/s² on any axis (about 8 g) counts as a spike.
+SPIKE_LIMIT = 80.0
+# A reading received more than this long after its recording's first one counts as late.
+LATE_AFTER_HOURS = 24
+
+
+def recording_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uploaded recording: declared against stored rows, repeated copies, incomplete
+    readings, spikes and late arrivals; recordings without readings, and readings of
+    unknown recordings, included.
+
+    Copies are counted per recording before de-duplicating; the de-duplicated readings are
+    written once and read by two aggregates keyed by recording, both combined map-side. The
+    per-recording first arrival joins back by key, and adaptive execution picks the join
+    strategy from the measured size of that one-row-per-recording table.
+    """
+    raw = read_motion_samples(spark, tables_dir)
+    stored = raw.groupBy("recording_id").agg(F.count(F.lit(1)).alias("stored_rows"))
+    deduped = materialize(ingest_samples(raw).select(
+        "recording_id", "ingested_at", *AXES), "quality-samples")
+    first = deduped.groupBy("recording_id").agg(F.min("ingested_at").alias("first_ingest"))
+    late_at = F.col("first_ingest") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
+    spike = None
+    for a in AXES:
+        cond = F.abs(F.col(a)) > F.lit(SPIKE_LIMIT)
+        spike = cond if spike is None else spike | cond
+    per_recording = deduped.join(first, "recording_id").groupBy("recording_id").agg(
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(F.col("acc_x").isNull() | F.col("acc_y").isNull()
+                   | F.col("acc_z").isNull()).alias("incomplete_rows"),
+        F.count_if(spike).alias("spike_rows"),
+        F.count_if(F.col("ingested_at") > late_at).alias("late_rows"))
+    recordings = read_table(spark, tables_dir, "recordings").select(
+        "recording_id", "user_id", "sampling_hz", "declared_rows")
+    counts = stored.join(per_recording, "recording_id")
+    out = recordings.join(counts, "recording_id", "full")
+    zero = F.lit(0).cast("bigint")
+    n = {c: F.coalesce(F.col(c), zero) for c in
+         ["stored_rows", "distinct_rows", "incomplete_rows", "spike_rows", "late_rows"]}
+    return out.select(
+        "recording_id", "user_id", "sampling_hz", "declared_rows",
+        n["stored_rows"].alias("stored_rows"), n["distinct_rows"].alias("distinct_rows"),
+        (n["stored_rows"] - n["distinct_rows"]).alias("repeated_rows"),
+        (n["distinct_rows"] - F.col("declared_rows")).alias("declared_gap"),
+        n["incomplete_rows"].alias("incomplete_rows"), n["spike_rows"].alias("spike_rows"),
+        n["late_rows"].alias("late_rows"))
