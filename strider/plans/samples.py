@@ -34,9 +34,18 @@ def deduped_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_samples(read_motion_samples(spark, tables_dir))
 
 
-def cleaned_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned sample table: de-duplicated, complete, labelled, clipped and derived."""
-    return C.clean_samples(deduped_samples(spark, tables_dir))
+def cleaned_samples(spark: SparkSession, tables_dir: str,
+                    columns: list[str] | None = None) -> DataFrame:
+    """The cleaned sample table: de-duplicated, complete, labelled, clipped and derived.
+
+    With ``columns``, only those sample columns are carried (with ``sample_id`` and the
+    axes, which cleaning reads), so the de-duplicating shuffle and the written intermediate
+    hold no column the caller does not use. The cleaned rows are the same either way.
+    """
+    deduped = deduped_samples(spark, tables_dir)
+    if columns is not None:
+        deduped = deduped.select(*dict.fromkeys(["sample_id", *columns, *AXES]))
+    return C.clean_samples(deduped)
 
 
 def sample_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,13 +30,13 @@ def recording_windows(spark: SparkSession, tables_dir: str,
                       values: list[str] | None = None) -> DataFrame:
     """Whole 25-reading windows of every recording, with their rows in time order."""
     values = values if values is not None else ["activity", *FEATURE_SIGNALS]
-    return W.sliding_windows(cleaned_samples(spark, tables_dir), ["recording_id"], values,
-                             WINDOW_SIZE, OVERLAP)
+    cleaned = cleaned_samples(spark, tables_dir, ["recording_id", "timestamp", "activity"])
+    return W.sliding_windows(cleaned, ["recording_id"], values, WINDOW_SIZE, OVERLAP)
 
 
 def time_order_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned = cleaned_samples(spark, tables_dir).select("sample_id", "recording_id",
-                                                        "timestamp")
+    cleaned = cleaned_samples(spark, tables_dir, ["recording_id", "timestamp"]).select(
+        "sample_id", "recording_id", "timestamp")
     return W.time_order(cleaned, ["recording_id"]).select(
         "sample_id", "recording_id", "timestamp", "rn")
 
@@ -168,7 +168,7 @@ def user_window_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def global_sliding_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole cleaned table as one series, cut into 25-reading windows."""
-    cleaned = cleaned_samples(spark, tables_dir).select(
+    cleaned = cleaned_samples(spark, tables_dir, ["timestamp", "activity"]).select(
         "sample_id", "timestamp", "activity", "acc_x", "acc_y", "acc_z")
     indexed = W.time_order(cleaned, [])
     w = W.assign_windows(indexed, [], ["sample_id", "activity", "acc_x", "acc_y", "acc_z"],
@@ -180,13 +180,13 @@ def global_sliding_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def adaptive_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sizes = cleaned_samples(spark, tables_dir).groupBy("recording_id").agg(
+    sizes = cleaned_samples(spark, tables_dir, ["recording_id"]).groupBy("recording_id").agg(
         F.count(F.lit(1)).alias("n_rows"))
     return W.adaptive_window_counts(sizes, ["recording_id"], WINDOW_SIZE, OVERLAP)
 
 
 def window_purity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned = cleaned_samples(spark, tables_dir).select(
+    cleaned = cleaned_samples(spark, tables_dir, ["recording_id", "timestamp", "activity"]).select(
         "sample_id", "recording_id", "timestamp", "activity")
     indexed = W.time_order(cleaned, ["recording_id"])
     return W.purity_audit(indexed, ["recording_id"], AUDIT_CONFIGS)
