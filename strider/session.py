@@ -7,12 +7,17 @@ session. Only a local session without one gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
+import atexit
 import re
 import tempfile
+import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders this process made below the shared folder, by the table that reads them.
+_made: set[str] = set()
+
 
 def local_session(app: str = "strider", cores: str = "*", shuffle_partitions: int = 8,
                   memory: str = "8g") -> SparkSession:
@@ -39,17 +44,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     when an executor goes away.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="strider-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        return root
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strider-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def storage_path(spark: SparkSession, *parts: str) -> str:
@@ -60,28 +63,16 @@ def storage_path(spark: SparkSession, *parts: str) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the shared folder, for output of one run."""
-    base = storage_path(spark, "runs")
-    if base.startswith("file:"):
-        local = base[len("file:"):]
-    elif "://" in base:
-        import uuid
-        return f"{base}/{name}-{uuid.uuid4().hex}"
-    else:
-        local = base
-    os.makedirs(local, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-
-
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
-
-    Used where a plan reads the same intermediate result twice and both reads must see the
-    same partitions, and where recomputing a long lineage after a lost executor would cost
-    more than writing it once.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """A new, unique path below the shared folder, for output of one run. Spark's writer
+    makes the folder, so any file system that Spark reaches will do."""
+    return f"{storage_path(spark, 'runs')}/{name}-{uuid.uuid4().hex}"
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -89,9 +80,36 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     a DataFrame reading it back.
 
     Used where several passes read the same intermediate result: each pass then scans the
-    written columns it needs instead of recomputing the lineage (and its shuffles).
+    written columns it needs instead of recomputing the lineage (and its shuffles). The
+    folder goes with ``discard``, or when the process ends.
     """
     spark = df.sparkSession
-    path = run_folder(spark, name) + "/data"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = run_folder(spark, name)
+    _made.add(path)
+    df.write.parquet(path)
+    saved = spark.read.schema(df.schema).parquet(path)
+    saved.folder = path
+    return saved
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the folders that ``materialize`` made for these very tables. Call it once no
+    later read can need them."""
+    for table in tables:
+        path = getattr(table, "folder", None)
+        if path in _made:
+            fs, target = file_system(table.sparkSession, path)
+            fs.delete(target, True)
+            _made.discard(path)
+
+
+@atexit.register
+def _discard_rest() -> None:
+    context = SparkContext._active_spark_context
+    if context is None or context._jsc is None:
+        return
+    spark = SparkSession.getActiveSession()
+    for path in list(_made) if spark else []:
+        fs, target = file_system(spark, path)
+        fs.delete(target, True)
+        _made.discard(path)
