@@ -27,14 +27,13 @@ def _encode(path: str, end_id: int):
         from pyspark import TaskContext
 
         part, start, words = TaskContext.get().partitionId(), 0, tokenizer(path)
-        end = np.array([end_id], words.dtype).tobytes()
         for batch in slices(batches, "text"):
-            ids = [x + end for x in words.encode(batch.column("text").to_pylist())]
-            n = np.array([len(x) // words.dtype.itemsize for x in ids], np.int64)
-            ends = start + np.cumsum(n)
+            ids, at = words.encode(batch.column("text"), end_id)
+            n, ends = np.diff(at), start + at[1:]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(ids), part, np.int32)), pa.array(ends - n), pa.array(n),
-                 batch.column("doc_id"), pa.array(ids, pa.binary())],
+                [pa.array(np.full(len(n), part, np.int32)), pa.array(ends - n), pa.array(n),
+                 batch.column("doc_id"),
+                 pa.array([ids[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())],
                 names=["part", "local_start", "doc_tokens", "doc_id", "packed"])
             start = int(ends[-1])
 

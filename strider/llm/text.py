@@ -109,6 +109,52 @@ def words(data: np.ndarray, at: np.ndarray, table: np.ndarray) -> tuple[np.ndarr
     return np.concatenate(hashes), np.searchsorted(np.concatenate(counts), at)
 
 
+#: 1 for blanks, 2 for letters, 4 for punctuation but the apostrophe; all ASCII.
+_CLASSES = np.zeros(256, np.uint8)
+_CLASSES[list(b" \t\n\v\f\r")] = 1
+_CLASSES[[c for c in range(128) if chr(c).isalpha()]] = 2
+_CLASSES[[c for c in range(33, 127) if not chr(c).isalnum() and c != 39]] = 4
+_EVERY_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
+_EVERY_BYTE_FOLDED = _EVERY_BYTE.copy()
+_EVERY_BYTE_FOLDED[65:91] = _EVERY_BYTE[97:123]
+
+
+def hashed_pieces(data: np.ndarray, at: np.ndarray, fold: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Cut all rows before each run of blanks and between a letter and punctuation. Gives the
+    first byte and the hash of every piece; with ``fold``, A-Z counts as a-z."""
+    global _up, _down
+    table = _EVERY_BYTE_FOLDED if fold else _EVERY_BYTE
+    edges = np.unique(at[at < len(data)])
+    begins, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    begin, size = 0, _SEGMENT
+    while begin < len(data):
+        part = data[begin:begin + size]
+        kind = _CLASSES[part]
+        cut = np.empty(len(part), bool)
+        cut[0] = True
+        cut[1:] = (kind[1:] == 1) & (kind[:-1] != 1) | (kind[1:] == 4) & (kind[:-1] == 2)
+        low, high = np.searchsorted(edges, [begin, begin + len(part)])
+        cut[edges[low:high] - begin] = True
+        starts = np.flatnonzero(cut)
+        end = len(part)
+        if begin + end < len(data):  # the last piece may go on
+            if len(starts) == 1:
+                size *= 2
+                if size >= len(_up):
+                    _up = _powers(_BASE, size + 1)
+                    _down = _powers(pow(_BASE, -1, 1 << 64), size + 1)
+                continue
+            end, starts = starts[-1], starts[:-1]
+        total = np.zeros(end + 1, np.uint64)
+        np.cumsum(table[part[:end]] * _up[:end], out=total[1:])
+        total = total[np.append(starts, end)]
+        hashes.append(mix((total[1:] - total[:-1]) * _down[starts]))
+        begins.append(starts + begin)
+        begin += int(end)
+        size = _SEGMENT
+    return np.concatenate(begins), np.concatenate(hashes)
+
+
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of each run of ``size`` words of one text; of a shorter text, that of all its
     words; of none, nothing."""

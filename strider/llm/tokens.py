@@ -1,69 +1,134 @@
-"""Token ids of whole texts by a ready-made tokenizer, one word at a time.
+"""Token ids of whole texts by a ready-made tokenizer, one piece at a time.
 
-Byte-pair tokenizers spend nearly all their time on words they have seen before. Where the
-tokenizer ends a token at every blank, a text's ids are those of its words in a row, so each
-worker asks the tokenizer for a word once and remembers the answer.
+Byte-pair tokenizers spend nearly all their time on words they have seen before. Where a
+tokenizer never joins what stands before and after a blank, a text's ids are those of its
+pieces in a row. So each worker asks the tokenizer for a piece once, and finds it again by
+hash for whole batches of texts at a time.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-_TWO_BLANKS = re.compile(r"\s\s|\0")
-_WORD_EDGE = re.compile(r"(?<=\S)(?= \S)")
+from strider.llm.text import buffer, hashed_pieces
 
+_SLOTS = 1 << 21
+#: White space beyond ASCII, and how it begins in UTF-8.
+_WIDE_BLANKS = "\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_WIDE_STARTS = ("\x1c", "\x1d", "\x1e", "\x1f", "\x85", "\xa0", "\u1680", "\u205f", "\u3000")
+_PROBE = ("Ab", " cd", "\nef", ", gh", " it's", "  x", "...y", " 12")
 
-class WordwiseTokenizer:
-    """``encode`` gives each text's ids as packed little-endian integers of type ``dtype``.
 
-    ``remember`` bounds the words kept. A tokenizer that joins words across blanks is run
-    over whole texts.
-    """
+class WordwiseTokenizer:
+    """Gives texts' ids as integers of type ``dtype``. ``remember`` bounds the pieces kept."""
 
-    def __init__(self, path: str, remember: int = 500_000):
+    def __init__(self, path: str, remember: int = 1_500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.remember = remember
-        self.known: dict[str, bytes] = {}
-        apart, whole = (lambda *parts: sum((self._ids(p) for p in parts), [])), self._ids("ab cd\nef")
-        self.pieces = (self._bare if whole == apart("ab", "cd", "ef") and not self._ids(" ")
-                       else self._with_blank if whole == apart("ab", " cd", "\n", "ef")
-                       else lambda text: [text])
+        self.piecewise = self._ids("".join(_PROBE)) == sum(map(self._ids, _PROBE), [])
+        self.drops_blanks = not self._ids(" \n ")
+        self.folds_case = self._ids("AZ") == self._ids("az")
+        # Texts with these are left to the tokenizer as a whole.
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        wide = [] if self.drops_blanks else [f"[{_WIDE_BLANKS}]"]
+        self.odd = re.compile("|".join([*map(re.escape, special), *wide]) or r"(?!)")
+        self.odd_starts = [t.encode() for t in [*special, *(_WIDE_STARTS if wide else ())]]
+        self.odd_starts += [b"\xe2\x80"] if wide else []
+        self._forget()
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    @staticmethod
-    def _bare(text: str) -> list[str]:
-        return text.replace("\n", " ").split(" ")
-
-    @staticmethod
-    def _with_blank(text: str) -> list[str]:
-        if _TWO_BLANKS.search(text):
-            return _WORD_EDGE.split(text)
-        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """A null or empty text has no ids."""
-        split = [self.pieces(t) if t else [] for t in texts]
-        new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > self.remember:
-            self.known.clear()
-            new = set().union(*split)
-        ordered, code = list(new), "H" if self.dtype.itemsize == 2 else "I"
-        for word, found in zip(ordered, self.tokenizer.encode_batch_fast(
-                ordered, add_special_tokens=False)):
-            self.known[word] = array(code, found.ids).tobytes()
-        get = self.known.__getitem__
-        return [b"".join(map(get, pieces)) for pieces in split]
-
-
-@lru_cache(maxsize=2)
+    def _forget(self) -> None:
+        self.book: dict[int, int] = {}
+        self.keys, self.places = np.zeros(_SLOTS, np.uint64), np.full(_SLOTS, -1, np.int32)
+        self.pool = np.zeros(1 << 20, self.dtype)
+        self.starts, self.sizes = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int32)
+        self.used = 0
+
+    def _learn(self, hashes: list[int], pieces: list[str]) -> None:
+        count = len(self.book)
+        for h, found in zip(hashes, self.tokenizer.encode_batch_fast(
+                pieces, add_special_tokens=False)):
+            ids = found.ids
+            if self.used + len(ids) > len(self.pool):
+                self.pool = np.concatenate([self.pool, np.zeros(len(self.pool) + len(ids), self.dtype)])
+            if count == len(self.starts):
+                self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
+                self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
+            self.pool[self.used:self.used + len(ids)] = ids
+            self.starts[count], self.sizes[count] = self.used, len(ids)
+            self.used += len(ids)
+            self.book[h] = count
+            count += 1
+
+    def _find(self, data: np.ndarray, begin: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """For each piece its number in the book, asking the tokenizer for the new ones."""
+        slot = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
+        place = np.where(self.keys[slot] == hashes, self.places[slot], -1)
+        missed = np.flatnonzero(place < 0)
+        if len(missed):
+            each, first, back = np.unique(hashes[missed], return_index=True, return_inverse=True)
+            names = each.tolist()
+            new = [k for k, h in enumerate(names) if h not in self.book]
+            at = missed[first[new]]
+            self._learn([names[k] for k in new], [
+                data[a:b].tobytes().decode("utf-8", "replace")
+                for a, b in zip(begin[at].tolist(), begin[at + 1].tolist())])
+            known = np.fromiter(map(self.book.__getitem__, names), np.int32, len(names))
+            place[missed] = known[back]
+            slot = (each & np.uint64(_SLOTS - 1)).astype(np.int64)
+            self.keys[slot] = each
+            own = self.keys[slot] == each  # of several pieces for a slot one stays
+            self.places[slot[own]] = known[own]
+        return place
+
+    def _apart(self, texts: pa.Array, odd: list[int], end_id: int | None):
+        """``encode`` with the texts numbered in ``odd`` run through the tokenizer whole."""
+        ids, sizes, done = [np.zeros(0, self.dtype)], [np.zeros(1, np.int64)], 0
+        for k in [*odd, len(texts)]:
+            if k > done:
+                some, at = self.encode(texts.slice(done, k - done), end_id)
+                ids.append(some)
+                sizes.append(np.diff(at))
+            if k < len(texts):
+                own = self._ids(texts[k].as_py() or "") + ([] if end_id is None else [end_id])
+                ids.append(np.array(own, self.dtype))
+                sizes.append(np.array([len(own)]))
+            done = k + 1
+        return np.concatenate(ids), np.cumsum(np.concatenate(sizes))
+
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids in a row, each text closed by ``end_id`` if given, and the index of
+        each text's first id, plus the end. A null or empty text has no ids of its own."""
+        data, at = buffer(texts)
+        raw = data.tobytes()
+        odd = range(len(texts)) if not self.piecewise else []
+        if self.piecewise and any(x in raw for x in self.odd_starts):
+            odd = [k for k, t in enumerate(texts.to_pylist()) if t and self.odd.search(t)]
+        if len(odd):
+            return self._apart(texts, odd, end_id)
+        if len(self.book) > self.remember:
+            self._forget()
+        begin, hashes = hashed_pieces(data, at, self.folds_case)
+        place = self._find(data, np.append(begin, len(data)), hashes)
+        size = self.sizes[place].astype(np.int64)
+        stop = np.concatenate([[0], np.cumsum(size)])
+        ids = self.pool[np.arange(stop[-1]) + np.repeat(self.starts[place] - stop[:-1], size)]
+        first = stop[np.searchsorted(begin, at)]
+        if end_id is not None:
+            ids = np.insert(ids, first[1:], end_id)
+            first = first + np.arange(len(first))
+        return ids, first
+
+
+@lru_cache(maxsize=1)
 def tokenizer(path: str) -> WordwiseTokenizer:
     """One for each worker process, so that it goes on remembering from task to task."""
     return WordwiseTokenizer(path)

@@ -45,9 +45,9 @@ class WaveletMatrix:
             counts = np.bitwise_count(padded.view(np.uint64)).reshape(-1, 16).sum(1)
             planes.append(packed.tobytes())
             ranks.append(np.concatenate([[0], np.cumsum(counts)]).astype("<u4").tobytes())
-            low = now[~ones]
+            low = np.flatnonzero(~ones)
             zeros.append(len(low))
-            now = np.concatenate([low, now[ones]])
+            now = np.concatenate([now.take(low), now.take(np.flatnonzero(ones))])
         return cls(len(values), planes, ranks, zeros)
 
     def _ones(self, k: int, at: int) -> int:
@@ -102,8 +102,9 @@ class WaveletMatrix:
         for k in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[k], count=self.n).view(bool)
             above = np.empty(self.n, kind)
-            above[~ones] = now[:self.zeros[k]]
-            above[ones] = now[self.zeros[k]:] | kind(1 << (len(self.planes) - 1 - k))
+            above[np.flatnonzero(~ones)] = now[:self.zeros[k]]
+            above[np.flatnonzero(ones)] = now[self.zeros[k]:] | kind(
+                1 << (len(self.planes) - 1 - k))
             now = above
         return now
 
@@ -116,17 +117,17 @@ def _encode(path: str, end_id: int, block_tokens: int):
         words = tokenizer(path)
         bits = max(words.tokenizer.get_vocab_size() - 1, end_id).bit_length()
         kind = np.dtype("<u2" if bits <= 16 else "<u4")
-        end = np.array([end_id], kind).tobytes()
         doc_ids: list[int | None] = []
-        parts: list[bytes] = []
+        lengths: list[int] = []
+        parts: list[np.ndarray] = []
 
         def full() -> pa.RecordBatch:
             nonlocal block, start
-            values = np.frombuffer(b"".join(parts), kind)
+            values = np.concatenate(parts)
             matrix = WaveletMatrix.build(values, bits)
             out = pa.RecordBatch.from_pylist([{
                 "shard": shard, "block": block, "local_start": start, "n_tokens": len(values),
-                "doc_ids": doc_ids, "lengths": [len(p) // kind.itemsize for p in parts],
+                "doc_ids": doc_ids, "lengths": lengths,
                 "planes": [p.tobytes() for p in matrix.planes],
                 "ranks": [r.tobytes() for r in matrix.ranks], "zeros": matrix.zeros,
             }], schema=pa.schema([
@@ -137,18 +138,14 @@ def _encode(path: str, end_id: int, block_tokens: int):
             block, start = block + 1, start + len(values)
             return out
 
-        size = 0
-        for batch in slices(batches, "text"):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
-                                   words.encode(batch.column("text").to_pylist())):
-                if kind != words.dtype:
-                    ids = np.frombuffer(ids, words.dtype).astype(kind).tobytes()
-                doc_ids.append(doc_id)
-                parts.append(ids + end)
-                size += len(parts[-1]) // kind.itemsize
-                if size >= block_tokens:
-                    yield full()
-                    doc_ids, parts, size = [], [], 0
+        for batch in slices(batches, "text", 4 * block_tokens):
+            ids, at = words.encode(batch.column("text"), end_id)
+            doc_ids += batch.column("doc_id").to_pylist()
+            lengths += np.diff(at).tolist()
+            parts.append(ids.astype(kind))
+            if sum(map(len, parts)) >= block_tokens:
+                yield full()
+                doc_ids, lengths, parts = [], [], []
         if parts:
             yield full()
 
