@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strider.llm import tally
@@ -25,7 +25,7 @@ from strider.llm.components import components
 from strider.llm.text import BLANKS, buffer, mix, shingles, slices, words
 from strider.session import discard, materialize
 
-_SETS = "doc_id long, text_hash long, node long, n_shingles long, " + tally.SCHEMA
+_SETS = "doc_id long, row long, node long, n_shingles long, " + tally.SCHEMA
 
 
 def _each_set(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -48,16 +48,16 @@ def _describe(size: int):
             counts += np.bincount(np.concatenate(seen), minlength=tally.SIZE)
             none = pa.nulls(len(n), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_hash"),
+                [batch.column("doc_id"), batch.column("row"),
                  pa.array(node, pa.uint64()).view(pa.int64()), pa.array(n, pa.int64()), none,
                  pa.nulls(len(n), pa.binary())],
-                names=["doc_id", "text_hash", "node", "n_shingles", "slice", "counts"])
+                names=["doc_id", "row", "node", "n_shingles", "slice", "counts"])
         if counts.any():
             own = tally.rows(counts)
             none = pa.nulls(own.num_rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [none, none, none, none, *own.columns],
-                names=["doc_id", "text_hash", "node", "n_shingles", "slice", "counts"])
+                names=["doc_id", "row", "node", "n_shingles", "slice", "counts"])
 
     return run
 
@@ -125,22 +125,19 @@ def _verify(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int,
             percent: int) -> DataFrame:
     """Those of the node pairs (a, b) whose texts are similar enough, as a written table."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = materialize(nodes.join(ends, "node").select("node", "doc_id", "text_hash"), "wanted")
+    wanted = materialize(nodes.join(ends, "node").select("node", "row"), "wanted")
     # A fixed-size filter keeps most other texts out of the shuffle; the join is exact.
     maybe = docs.sparkSession.sparkContext.broadcast(
-        np.packbits(tally.total(tally.of_hashes(wanted, "text_hash")) > 0))
+        np.packbits(tally.total(tally.of_hashes(wanted, "row")) > 0))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(maybe.value).view(bool)
         for batch in batches:
-            at = batch.column("text_hash").to_numpy() & (tally.SIZE - 1)
+            at = batch.column("row").to_numpy() & (tally.SIZE - 1)
             yield batch.filter(pa.array(bits[at]))
 
     some = docs.mapInArrow(candidates, docs.schema)
-    w = wanted.withColumnRenamed("doc_id", "id").withColumnRenamed("text_hash", "hash")
-    texts = materialize(
-        some.join(w, (F.col("hash") == F.col("text_hash")) & F.col("id").eqNullSafe(F.col("doc_id")))
-        .select("node", "text"), "candidate-texts")
+    texts = materialize(some.join(wanted, "row").select("node", "text"), "candidate-texts")
     found = materialize(
         pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
@@ -150,26 +147,19 @@ def _verify(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int,
     return found
 
 
-def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80,
-                    frequent: int = 100) -> DataFrame:
-    """Group documents linked by Jaccard similarity of at least ``percent`` on shingles of
-    ``words_each`` words, directly or through others.
+def _row_key() -> Column:
+    """The same for rows alike in doc_id and text."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
-    Returns doc_id, n_shingles and component_id, the smallest doc_id of the group. Words are
-    runs of anything but ASCII blanks; A-Z counts as a-z. A text of fewer words is one shingle.
-    A null or blank text has none, and is a group of its own. Equal texts always meet. Rows
-    that share a doc_id each get their row. A null id stays null and never names a group unless
-    all its members have none. Other columns play no part. ``frequent`` sets from how many
-    groups on a shingle is indexed in pairs; it changes the cost, never the result.
-    """
+
+def _groups(docs: DataFrame, words_each: int, percent: int, frequent: int) -> DataFrame:
+    """Per document row, doc_id, n_shingles and its group, null without shingles."""
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), "text",
-                       F.xxhash64("text").alias("text_hash"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text", _row_key().alias("row"))
     described = materialize(docs.mapInArrow(_describe(words_each), _SETS), "shingle-sets")
     sets = described.where("slice is null")
     nodes = sets.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("one"), F.first("n_shingles").alias("n")
-    ).select("node", "one.*", "n")
+        F.min("row").alias("row"), F.first("n_shingles").alias("n"))
 
     counts = tally.total(described.where("slice is not null"))
     usual = counts.mean()
@@ -220,14 +210,43 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80,
     discard(index, entries, open_entries)
     classes.destroy()
 
-    named = sets.join(groups, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
+    return sets.join(groups, "node", "left").select(
+        "row", "doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
+
+
+def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80,
+                    frequent: int = 100) -> DataFrame:
+    """Group documents linked by Jaccard similarity of at least ``percent`` on shingles of
+    ``words_each`` words, directly or through others.
+
+    Returns doc_id, n_shingles and component_id, the smallest doc_id of the group. Words are
+    runs of anything but ASCII blanks; A-Z counts as a-z. A text of fewer words is one shingle.
+    A null or blank text has none, and is a group of its own. Equal texts always meet. Rows
+    that share a doc_id each get their row. A null id stays null and never names a group unless
+    all its members have none. Other columns play no part. ``frequent`` sets from how many
+    groups on a shingle is indexed in pairs; it changes the cost, never the result.
+    """
+    named = _groups(docs, words_each, percent, frequent)
     least = named.where("component is not null").groupBy("component").agg(
         F.min("doc_id").alias("component_id"))
     return named.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each(docs: DataFrame, words_each: int = 5, percent: int = 80,
+                frequent: int = 100) -> DataFrame:
+    """One document, with all its columns, of each group that ``near_duplicates`` finds: the one
+    with the smallest doc_id. Rows alike in doc_id and text count as one document. Texts
+    without words stay, once for each id."""
+    named = _groups(docs, words_each, percent, frequent)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    keep = (named.where("component is not null").groupBy("component")
+            .agg(F.min_by("row", order).alias("__row")).select("__row")
+            .unionByName(named.where("component is null").select(F.col("row").alias("__row")).distinct()))
+    return (docs.withColumn("__row", _row_key()).join(keep, "__row").dropDuplicates(["__row"])
+            .select(*docs.columns))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents grouped by near-equal text."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
