@@ -71,7 +71,8 @@ def _prefixes(size: int, percent: int, classes):
             for s in _each_set(batch.column("text"), size):
                 if not len(s):
                     continue
-                key = np.sort(kind[s & np.uint64(tally.SIZE - 1)] | (s >> np.uint64(5)))
+                rarity = kind[s & np.uint64(tally.SIZE - 1)].astype(np.uint64)
+                key = np.sort(rarity << np.uint64(59) | s >> np.uint64(5))
                 first = key[:len(s) * (100 - percent) // 100 + 2]
                 nodes.append(int(mix(s ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64)))
                 tokens.append(first)
@@ -106,6 +107,32 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
+def _least_shared(n: Column, m: Column, percent: int) -> Column:
+    """How many prefix shingles similar sets of sizes n and m share at least. Beyond their
+    prefixes they can share no more than what follows the prefix that ends first."""
+    large = F.greatest(n, m)
+    after = F.greatest(large - F.floor(large * (100 - percent) / 100) - 2, F.lit(0))
+    return (n + m) * percent / (100 + percent) - after - F.lit(1e-6)
+
+
+def _promising(entries: DataFrame, percent: int) -> DataFrame:
+    """Index entries (token, node, n, component) that can still lead to a link between two
+    groups: another group holds the token, and the node has as many such tokens as it must
+    share with any set of a size found there."""
+    tokens = entries.groupBy("token").agg(
+        F.count_distinct("component").alias("groups"), F.min("n").alias("low"), F.max("n").alias("high")
+    ).where("groups > 1")
+    there = entries.select("token", "node", "n", "component").join(tokens, "token")
+    n = F.col("n")
+    # The number needed is smallest at either end of the admissible sizes.
+    low = F.greatest(F.col("low"), F.floor(n * percent / 100))
+    high = F.least(F.col("high"), F.ceil(n * 100 / percent))
+    return (there.join(there.groupBy("node").agg(F.count("*").alias("held")), "node")
+            .where(F.col("held") + 1 >= F.least(_least_shared(n, low, percent),
+                                                _least_shared(n, high, percent)))
+            .select("token", "node", "n", "component", "groups"))
+
+
 def _similar(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -165,21 +192,28 @@ def _groups(docs: DataFrame, words_each: int, percent: int, frequent: int) -> Da
     usual = counts.mean()
     above = np.maximum(counts - usual, 0) / (4 * np.sqrt(usual) + 4)
     classes = spark.sparkContext.broadcast(
-        np.minimum(np.ceil(np.log2(np.maximum(above, 1))), 15).astype(np.uint64) << np.uint64(59))
+        np.minimum(np.ceil(np.log2(np.maximum(above, 1))), 15).astype(np.uint8))
     index = materialize(
         docs.mapInArrow(_prefixes(words_each, percent, classes), "token long, node long")
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "token")
         .sortWithinPartitions("token", "node").mapInArrow(_shared, "token long, node long"),
         "prefix-index")
 
-    # First each node against the partner with which it shares most of its prefix.
-    hubs = index.groupBy("token").agg(F.min("node").alias("hub"))
-    likely = (index.join(hubs, "token").where("node != hub").groupBy("node", "hub").count()
-              .groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("b"),
-                                   F.max("count").alias("count"))
-              .join(nodes.select("node", "n"), "node")
+    # First each node against a few partners with which it shares most of its prefix. The best
+    # is the most typical text, whose tokens stand in most others: in a family of copies with
+    # different edits that is the original, to which all are similar, though not to each other.
+    typical = (index.join(index.groupBy("token").agg(F.count("*").alias("held")), "token")
+               .groupBy("node").agg(F.sum("held").alias("held")).join(nodes.select("node", "n"), "node")
+               .select("node", "n", (F.col("held") / F.col("n")).alias("typical")))
+    ranked = materialize(index.join(typical, "node"), "typical-index")
+    hubs = ranked.groupBy("token").agg(F.array(
+        F.max_by("node", F.struct("typical", "node")), F.min("node"),
+        F.min_by("node", F.xxhash64("node"))).alias("hubs"))
+    likely = (ranked.join(hubs, "token").select("node", "n", F.posexplode("hubs").alias("kind", "b"))
+              .where("node != b").groupBy("node", "n", "kind", "b").count()
               .where(F.col("count") * 400 >= F.col("n") * (100 - percent))
-              .select(F.col("node").alias("a"), "b"))
+              .groupBy("node", "kind").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+              .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct())
     links = _verify(docs, nodes, materialize(likely, "likely-pairs"), words_each, percent)
     groups = components(links)
 
@@ -188,26 +222,32 @@ def _groups(docs: DataFrame, words_each: int, percent: int, frequent: int) -> Da
         index.join(groups, "node", "left").join(nodes.select("node", "n"), "node")
         .select("token", "node", "n", F.coalesce("component", "node").alias("component")),
         "grouped-index")
-    spread = (entries.groupBy("token", "component").agg(F.lit(1).alias("one")).groupBy("token")
-              .agg(F.count("*").alias("groups")).where("groups > 1"))
-    open_entries = materialize(entries.join(spread, "token"), "open-index")
-    pairwise = (open_entries.where(F.col("groups") > frequent)
-                .groupBy("node", "n", "component").agg(F.array_sort(F.collect_list("token")).alias("t"))
-                .select("node", "n", "component", F.posexplode("t").alias("k", "x"), "t")
-                .select("node", "n", "component",
-                        F.explode(F.expr("slice(t, k + 2, size(t))")).alias("y"), "x")
-                .select(F.xxhash64("x", "y").alias("token"), "node", "n", "component"))
-    single = open_entries.where(F.col("groups") <= frequent).select(
-        "token", "node", "n", "component")
+    open_entries = materialize(_promising(_promising(entries, percent), percent), "open-index")
+    often = F.col("groups") > frequent
+    held = open_entries.where(often).groupBy("node").agg(
+        F.array_sort(F.collect_list("token")).alias("t"), F.count("*").alias("n_frequent"))
+    named = ["node", "n", "component", "n_frequent"]
+    entries_of = (open_entries.join(held, "node", "left")
+                  .withColumn("n_frequent", F.coalesce("n_frequent", F.lit(0))))
+    single = entries_of.where(~often).select("token", *named, F.lit(1).alias("alone"))
+    pairwise = (entries_of.where(often)
+                .select(*named, F.col("token").alias("x"),
+                        F.explode(F.filter("t", lambda y: y > F.col("token"))).alias("y"))
+                .select(F.xxhash64("x", "y").alias("token"), *named, F.lit(0).alias("alone")))
     meet = single.unionByName(pairwise)
-    other = meet.select("token", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "component")])
+    other = meet.select("token", *[F.col(c).alias(f"{c}_b") for c in named])
     rest = (meet.join(other, "token")
             .where((F.col("component") < F.col("component_b"))
                    & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")))
-            .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
+            .groupBy(F.col("node").alias("a"), F.col("node_b").alias("b"))
+            .agg(F.sum("alone").alias("alone"), *[F.first(c).alias(c) for c in
+                                                  ("n", "n_b", "n_frequent", "n_frequent_b")])
+            .where(F.col("alone") + F.least("n_frequent", "n_frequent_b")
+                   >= _least_shared(F.col("n"), F.col("n_b"), percent))
+            .select("a", "b"))
     more = _verify(docs, nodes, materialize(rest, "open-pairs"), words_each, percent)
     groups = components(links.unionByName(more))
-    discard(index, entries, open_entries)
+    discard(index, ranked, entries, open_entries)
     classes.destroy()
 
     return sets.join(groups, "node", "left").select(
@@ -215,7 +255,7 @@ def _groups(docs: DataFrame, words_each: int, percent: int, frequent: int) -> Da
 
 
 def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80,
-                    frequent: int = 100) -> DataFrame:
+                    frequent: int = 1000) -> DataFrame:
     """Group documents linked by Jaccard similarity of at least ``percent`` on shingles of
     ``words_each`` words, directly or through others.
 
@@ -234,7 +274,7 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80,
 
 
 def one_of_each(docs: DataFrame, words_each: int = 5, percent: int = 80,
-                frequent: int = 100) -> DataFrame:
+                frequent: int = 1000) -> DataFrame:
     """One document, with all its columns, of each group that ``near_duplicates`` finds: the one
     with the smallest doc_id. Rows alike in doc_id and text count as one document. Texts
     without words stay, once for each id."""

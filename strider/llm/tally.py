@@ -9,14 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SIZE = 1 << 20
+SIZE = 1 << 22
 _PARTS = 16
 SCHEMA = "slice int, counts binary"
 
 
 def rows(counts: np.ndarray) -> pa.RecordBatch:
     """A task's own counts as rows to add up."""
-    parts = [p.astype("<u4").tobytes() for p in np.split(counts, _PARTS)]
+    width = np.min_scalar_type(int(counts.max())).newbyteorder("<")
+    parts = [p.astype(width).tobytes() for p in np.split(counts, _PARTS)]
     return pa.RecordBatch.from_arrays(
         [pa.array(np.arange(_PARTS, dtype=np.int32)), pa.array(parts, pa.binary())],
         names=["slice", "counts"])
@@ -41,7 +42,8 @@ def total(parts: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, c in zip(batch.column(0).to_pylist(), batch.column(1)):
-                got = np.frombuffer(c.as_buffer(), "<u4").astype(np.int64)
+                width = len(c.as_buffer()) * _PARTS // SIZE
+                got = np.frombuffer(c.as_buffer(), f"<u{width}").astype(np.int64)
                 sums[k] = sums[k] + got if k in sums else got
         for k, c in sums.items():
             yield pa.RecordBatch.from_arrays(
