@@ -27,7 +27,7 @@ def _encode(path: str, end_id: int):
         from pyspark import TaskContext
 
         part, start, words = TaskContext.get().partitionId(), 0, tokenizer(path)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 << 20):
             ids, at = words.encode(batch.column("text"), end_id)
             n, ends = np.diff(at), start + at[1:]
             yield pa.RecordBatch.from_arrays(

@@ -27,7 +27,7 @@ _PROBE = ("Ab", " cd", "\nef", ", gh", " it's", "  x", "...y", " 12")
 class WordwiseTokenizer:
     """Gives texts' ids as integers of type ``dtype``. ``remember`` bounds the pieces kept."""
 
-    def __init__(self, path: str, remember: int = 1_500_000):
+    def __init__(self, path: str, remember: int = 900_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.remember = remember
