@@ -46,8 +46,9 @@ def _fit(bags: Bags, toxic: np.ndarray, share: float, scale: float, rounds: int,
     bias = Adam(np.log([1 - share, share]), 0.02)
     target = np.eye(2)[toxic]
     weight = np.where(toxic == 1, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
+    batches = max(-(-len(toxic) // 250), min(20, -(-len(toxic) // 10)))
     for _ in range(rounds):
-        for rows in np.array_split(draw.permutation(len(toxic)), -(-len(toxic) // 250)):
+        for rows in np.array_split(draw.permutation(len(toxic)), batches):
             place, bucket, part = bags.take(rows)
             mean = np.stack([np.bincount(place, v[bucket] * part, len(rows))
                              for v in vectors.value], 1) * scale
