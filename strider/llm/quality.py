@@ -87,7 +87,7 @@ def _votes(n: np.ndarray, measures: np.ndarray) -> np.ndarray:
 
 
 def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100,
-              most_false: float = 0.002) -> np.ndarray:
+              most_false: float = 0.0005) -> np.ndarray:
     """Expectation-maximisation over vote patterns and their counts: for each pattern the
     probability that such a text is bad. A text on which no rule speaks takes the overall
     share.
