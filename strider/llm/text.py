@@ -168,7 +168,7 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
-           most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+           most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of text; a longer text comes alone."""
     for batch in batches:
         if not batch.num_rows:

@@ -27,7 +27,7 @@ _PROBE = ("Ab", " cd", "\nef", ", gh", " it's", "  x", "...y", " 12")
 class WordwiseTokenizer:
     """Gives texts' ids as integers of type ``dtype``. ``remember`` bounds the pieces kept."""
 
-    def __init__(self, path: str, remember: int = 900_000):
+    def __init__(self, path: str, remember: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.remember = remember
@@ -78,9 +78,11 @@ class WordwiseTokenizer:
             names = each.tolist()
             new = [k for k, h in enumerate(names) if h not in self.book]
             at = missed[first[new]]
-            self._learn([names[k] for k in new], [
-                data[a:b].tobytes().decode("utf-8", "replace")
-                for a, b in zip(begin[at].tolist(), begin[at + 1].tolist())])
+            for low in range(0, len(new), 4096):  # the tokenizer's answers take much memory
+                some = slice(low, low + 4096)
+                self._learn([names[k] for k in new[some]], [
+                    data[a:b].tobytes().decode("utf-8", "replace")
+                    for a, b in zip(begin[at[some]].tolist(), begin[at[some] + 1].tolist())])
             known = np.fromiter(map(self.book.__getitem__, names), np.int32, len(names))
             place[missed] = known[back]
             slot = (each & np.uint64(_SLOTS - 1)).astype(np.int64)
