@@ -1,214 +1,318 @@
-"""Classifier families and their parameter grids, as MLlib pipelines.
+"""Activity classifiers and their parameter grids.
 
-Every candidate is a pipeline: standardisation fitted on the fitting rows (mean and
-population standard deviation), then the classifier. Families without native class
-probabilities (boosted trees, support vectors) are trained one-vs-rest and calibrated by a
-multinomial logistic model on the one-vs-rest margins, so every family gives a probability
-per class that sums to 1.
+A family fits a model, a plain dict of numpy arrays, on standardised features and gives a
+probability for every class. Candidates whose settings agree share one fit: a forest of 200
+trees also holds those of 50 and 100, and a tree cut at depth 10 is the tree of that depth.
 """
 
 from __future__ import annotations
 
-import math
+import io
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
-import pandas as pd
-from pyspark import keyword_only
-from pyspark.ml import Pipeline, Transformer
-
-from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression,
-                                       OneVsRest, RandomForestClassifier)
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.param import Params
-from pyspark.ml.param.shared import HasInputCol, HasOutputCol, HasSeed, Param, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-FEATURES = "features"
-LABEL = "label_index"
+
 SEED = 42
+BINS = 16  # values of a feature that trees tell apart
+Model = dict[str, np.ndarray]
+
 
-# Deepest tree MLlib grows; an unlimited depth is capped here.
-MAX_TREE_DEPTH = 30
-
-
-class RandomFourierFeatures(Transformer, HasInputCol, HasOutputCol, HasSeed,
-                            DefaultParamsReadable, DefaultParamsWritable):
-    """Random Fourier features approximating an RBF kernel exp(−γ‖x − y‖²):
-    ``z(x) = √(2/D)·cos(Wx + b)`` with W ~ N(0, 2γ) and b ~ U(0, 2π) drawn from the seed.
-    Only the seed and sizes are stored; the projection is redrawn identically on load."""
-
-    gamma = Param(Params._dummy(), "gamma", "kernel width", TypeConverters.toFloat)
-    numComponents = Param(Params._dummy(), "numComponents", "output dimension",
-                          TypeConverters.toInt)
-    numFeatures = Param(Params._dummy(), "numFeatures", "input dimension",
-                        TypeConverters.toInt)
-
-    @keyword_only
-    def __init__(self, inputCol=None, outputCol=None, gamma=1.0, numComponents=256,
-                 numFeatures=1, seed=SEED):
-        super().__init__()
-        self._setDefault(gamma=1.0, numComponents=256, numFeatures=1, seed=SEED)
-        self._set(**self._input_kwargs)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        gamma = self.getOrDefault(self.gamma)
-        d = self.getOrDefault(self.numFeatures)
-        k = self.getOrDefault(self.numComponents)
-        seed = self.getOrDefault(self.seed)
-
-        @F.pandas_udf(T.ArrayType(T.DoubleType()))
-        def project(col: pd.Series) -> pd.Series:
-            rng = np.random.default_rng(seed)
-            w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(d, k))
-            b = rng.uniform(0.0, 2.0 * math.pi, size=k)
-            if len(col) == 0:
-                return pd.Series([], dtype=object)
-            x = np.stack(col.to_numpy())
-            z = math.sqrt(2.0 / k) * np.cos(x @ w + b)
-            return pd.Series(list(z))
-
-        arr = project(vector_to_array(F.col(self.getInputCol())))
-        return dataset.withColumn(self.getOutputCol(), array_to_vector(arr))
-
-
-@dataclass
+@dataclass(frozen=True)
 class Candidate:
-    family: str
+    """``settings`` are given to the fit; ``part`` says which part of that fit is meant."""
     params: str
-    build: Callable[[int, int], list[Params]]  # (n_features, n_nonconstant) → stages
-
-
-def _scaler(n_rows: int) -> list[Params]:
-    """Standardise with the population standard deviation of the fitting rows."""
-    factor = math.sqrt(n_rows / (n_rows - 1)) if n_rows > 1 else 1.0
-    return [StandardScaler(inputCol=FEATURES, outputCol="_scaled_s", withMean=True,
-                           withStd=True),
-            PopulationRescale(factor=factor)]
-
-
-class PopulationRescale(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Multiply the sample-std scaled vector by √(n/(n−1)) to get population scaling."""
-
-    factor = Param(Params._dummy(), "factor", "scale factor", TypeConverters.toFloat)
-
-    @keyword_only
-    def __init__(self, factor=1.0):
-        super().__init__()
-        self._setDefault(factor=1.0)
-        self._set(**self._input_kwargs)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        f = self.getOrDefault(self.factor)
-        arr = F.transform(vector_to_array(F.col("_scaled_s")), lambda v: v * F.lit(f))
-        return dataset.withColumn("_scaled", array_to_vector(arr))
-
-
-def label_metadata(n_classes: int) -> dict:
-    """Column metadata declaring a class-index label with ``n_classes`` values, so every
-    classifier that reads it sizes its output by all classes, also ones absent from a
-    fitting set."""
-    return {"ml_attr": {"type": "nominal", "name": LABEL, "num_vals": n_classes}}
-
-
-def _calibrated(ovr_classifier) -> list[Params]:
-    return [OneVsRest(classifier=ovr_classifier, featuresCol="_scaled", labelCol=LABEL,
-                      predictionCol="_ovr_prediction"),
-            LogisticRegression(featuresCol="rawPrediction", labelCol=LABEL, family="multinomial",
-                               regParam=1e-3, maxIter=200, rawPredictionCol="_calibrated_raw")]
-
-
-def logistic_grid(n_rows: int) -> list[Candidate]:
-    out = []
-    for c in [0.1, 1, 10, 100]:
-        for penalty in ["l1", "l2"]:
-            reg = 1.0 / (c * max(n_rows, 1))
-
-            def build(d, nc, reg=reg, penalty=penalty):
-                return [LogisticRegression(featuresCol="_scaled", labelCol=LABEL,
-                                           family="multinomial", regParam=reg,
-                                           elasticNetParam=1.0 if penalty == "l1" else 0.0,
-                                           standardization=False, maxIter=200)]
-            out.append(Candidate("logistic_regression", f"C={c},penalty={penalty}", build))
-    return out
-
-
-def random_forest_grid() -> list[Candidate]:
-    out = []
-    for trees in [50, 100, 200]:
-        for depth in [10, 20, None]:
-            for leaf in [1, 2, 4]:
-                for feats in ["sqrt", "log2"]:
-                    d = MAX_TREE_DEPTH if depth is None else depth
-                    label = f"capped_{MAX_TREE_DEPTH}" if depth is None else str(depth)
-
-                    def build(nf, nc, trees=trees, d=d, leaf=leaf, feats=feats):
-                        return [RandomForestClassifier(
-                            featuresCol="_scaled", labelCol=LABEL, numTrees=trees, maxDepth=d,
-                            minInstancesPerNode=leaf, featureSubsetStrategy=feats, seed=SEED)]
-                    out.append(Candidate("random_forest",
-                                         f"trees={trees},depth={label},min_leaf={leaf},"
-                                         f"features={feats}", build))
-    return out
-
-
-def gradient_boosting_grid() -> list[Candidate]:
-    out = []
-    for stages in [50, 100, 200]:
-        for rate in [0.05, 0.1, 0.2]:
-            for depth in [3, 5, 7]:
-                for sub in [0.8, 0.9, 1.0]:
-                    def build(nf, nc, stages=stages, rate=rate, depth=depth, sub=sub):
-                        return _calibrated(GBTClassifier(
-                            maxIter=stages, stepSize=rate, maxDepth=depth, subsamplingRate=sub,
-                            seed=SEED, checkpointInterval=-1))
-                    out.append(Candidate("gradient_boosting",
-                                         f"stages={stages},rate={rate},depth={depth},"
-                                         f"subsample={sub}", build))
-    return out
-
-
-def svm_grid(n_rows: int) -> list[Candidate]:
-    out = []
-    for c in [0.1, 1, 10]:
-        for kernel in ["rbf", "linear"]:
-            for gamma in ["scale", "auto"]:
-                reg = 1.0 / (c * max(n_rows, 1))
-
-                def build(nf, nc, reg=reg, kernel=kernel, gamma=gamma):
-                    svc = LinearSVC(regParam=reg, maxIter=200, standardization=False)
-                    if kernel == "linear":
-                        return _calibrated(svc)
-                    g = 1.0 / max(nc if gamma == "scale" else nf, 1)
-                    rff = RandomFourierFeatures(inputCol="_scaled", outputCol="_rff", gamma=g,
-                                                numComponents=256, numFeatures=nf, seed=SEED)
-                    stages = _calibrated(svc)
-                    stages[0].setFeaturesCol("_rff")
-                    return [rff, *stages]
-                out.append(Candidate("svm", f"C={c},kernel={kernel},gamma={gamma}", build))
-    return out
-
-
-FAMILIES = ["logistic_regression", "random_forest", "gradient_boosting", "svm"]
-
-
-def family_grid(family: str, n_rows: int) -> list[Candidate]:
-    if family == "logistic_regression":
-        return logistic_grid(n_rows)
-    if family == "random_forest":
-        return random_forest_grid()
-    if family == "gradient_boosting":
-        return gradient_boosting_grid()
-    if family == "svm":
-        return svm_grid(n_rows)
-    raise ValueError(f"unknown model family {family!r}")
-
-
-def make_pipeline(candidate: Candidate, n_rows: int, n_features: int,
-                  n_nonconstant: int) -> Pipeline:
-    return Pipeline(stages=[*_scaler(n_rows), *candidate.build(n_features, n_nonconstant)])
+    settings: dict
+    part: dict = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Family:
+    """``fit(x, y, n_classes, **settings)`` returns a model and ``probabilities(model, x)`` a row
+    per row of ``x``. Write one of these to add a classifier to the search."""
+    name: str
+    candidates: list[Candidate]
+    fit: Callable[..., Model]
+    probabilities: Callable[[Model, np.ndarray], np.ndarray]
+
+
+def train(family: Family, x: np.ndarray, y: np.ndarray, n_classes: int, settings: dict) -> Model:
+    """Fit on features scaled by the mean and population spread of these very rows."""
+    mean, spread = np.nanmean(x, axis=0), np.nanstd(x, axis=0)
+    mean, spread = np.nan_to_num(mean), np.where(spread > 0, spread, 1.0)
+    model = family.fit(_scaled(x, mean, spread), y, n_classes, **settings)
+    return model | {"mean": mean, "spread": spread}
+
+
+def probabilities(family: Family, model: Model, x: np.ndarray) -> np.ndarray:
+    found = family.probabilities(model, _scaled(x, model["mean"], model["spread"]))
+    return found / found.sum(axis=1, keepdims=True)
+
+
+def _scaled(x: np.ndarray, mean: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Missing values count as the feature's mean."""
+    return np.nan_to_num((x - mean) / spread, nan=0.0, posinf=0.0, neginf=0.0)
+
+
+def to_bytes(model: Model) -> bytes:
+    out = io.BytesIO()
+    np.savez_compressed(out, **model)
+    return out.getvalue()
+
+
+def from_bytes(data: bytes) -> Model:
+    with np.load(io.BytesIO(data), allow_pickle=False) as arrays:
+        return dict(arrays)
+
+
+def importances(model: Model) -> np.ndarray | None:
+    """Share of the trees' gain, or mean absolute weight over classes; None for other models."""
+    if "gain" in model:
+        used = (model["level"] < model["depth"]) & (np.arange(len(model["gain"])) < _end(model))
+        gain = np.bincount(model["feature"][used], model["gain"][used], len(model["mean"]))
+        return gain / max(gain.sum(), 1e-300)
+    if "weights" in model and "waves" not in model:
+        return np.abs(model["weights"][:-1]).mean(axis=1)
+    return None
+
+
+def softmax(scores: np.ndarray) -> np.ndarray:
+    e = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return e / e.sum(axis=1, keepdims=True)
+
+
+# Linear models
+
+def _with_one(x: np.ndarray) -> np.ndarray:
+    return np.hstack([x, np.ones((len(x), 1))])
+
+
+def _descend(x: np.ndarray, slope: Callable, curvature: float, n_out: int, l1: float, l2: float,
+             steps: int = 400) -> np.ndarray:
+    """Weights by accelerated proximal gradient steps; the last row, the offset, isn't penalised.
+    ``slope`` gives the loss's derivative by the scores."""
+    x = _with_one(x)
+    rate = 1.0 / (curvature * np.linalg.norm(x, 2) ** 2 / len(x) + l2)
+    free = np.r_[np.ones(x.shape[1] - 1), 0.0][:, None]
+    weights = ahead = np.zeros((x.shape[1], n_out))
+    momentum = 1.0
+    for _ in range(steps):
+        moved = ahead - rate * (x.T @ slope(x @ ahead) / len(x) + l2 * free * ahead)
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - rate * l1 * free, 0.0)
+        following = (1 + np.sqrt(1 + 4 * momentum ** 2)) / 2
+        ahead = moved + (momentum - 1) / following * (moved - weights)
+        weights, momentum = moved, following
+    return weights
+
+
+def fit_logistic(x, y, n_classes, c=1.0, penalty="l2") -> Model:
+    truth, strength = np.eye(n_classes)[y], 1.0 / (c * len(x))
+    l1, l2 = (strength, 0.0) if penalty == "l1" else (0.0, strength)
+    return {"weights": _descend(x, lambda s: softmax(s) - truth, 0.5, n_classes, l1, l2)}
+
+
+def logistic_probabilities(model: Model, x: np.ndarray) -> np.ndarray:
+    return softmax(_with_one(x) @ model["weights"])
+
+
+def fit_svm(x, y, n_classes, c=1.0, gamma=None) -> Model:
+    """One margin per class with squared hinge loss. ``gamma`` asks for a radial kernel, by 256
+    random waves whose products approach it. A logistic model turns margins into probabilities;
+    it learns from margins of rows that the machine behind them hasn't seen."""
+    model = {}
+    if gamma is not None:
+        rng = np.random.default_rng(SEED)
+        width = 1.0 / max(x.shape[1] if gamma == "auto" else np.count_nonzero(x.std(axis=0)), 1)
+        model = {"waves": rng.normal(0.0, np.sqrt(2 * width), (x.shape[1], 256)),
+                 "phases": rng.uniform(0.0, 2 * np.pi, 256)}
+        x = _waves(model, x)
+
+    def machine(rows):
+        sign = 2.0 * np.eye(n_classes)[y[rows]] - 1.0
+        return _descend(x[rows], lambda s: -2 * sign * np.maximum(1 - sign * s, 0.0), 2.0,
+                        n_classes, 0.0, 1.0 / (c * len(rows)))
+
+    part = np.random.default_rng(SEED).permutation(len(x)) % 3
+    margins = np.zeros((len(x), n_classes))
+    for held in range(3):
+        if (part == held).any() and (part != held).any():
+            margins[part == held] = (_with_one(x[part == held])
+                                     @ machine(np.flatnonzero(part != held)))
+    slopes = np.geomspace(0.5, 20, 30)
+    fit = [np.log(softmax(slope * margins)[np.arange(len(y)), y] + 1e-12).sum() for slope in slopes]
+    return model | {"weights": machine(np.arange(len(x))), "slope": slopes[np.argmax(fit)]}
+
+
+def _waves(model: Model, x: np.ndarray) -> np.ndarray:
+    return np.sqrt(2 / 256) * np.cos(x @ model["waves"] + model["phases"])
+
+
+def svm_probabilities(model: Model, x: np.ndarray) -> np.ndarray:
+    margins = _with_one(_waves(model, x) if "waves" in model else x) @ model["weights"]
+    return softmax(model["slope"] * margins)
+
+
+# Trees
+
+def _binned(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    cuts = np.quantile(x, np.linspace(0, 1, BINS + 1)[1:-1], axis=0)
+    return cuts, np.stack([np.searchsorted(cuts[:, j], x[:, j]) for j in range(x.shape[1])], axis=1)
+
+
+def _best_splits(bins, targets, weight, node, n_nodes, columns, min_rows):
+    """Per node, the gain, column and bin of the split after which the targets' means differ
+    most. ``columns`` lists those that each node may use."""
+    tried = columns.shape[1]
+    cell = ((node[:, None] * tried + np.arange(tried)) * BINS
+            + np.take_along_axis(bins, columns[node], axis=1)).ravel()
+
+    def below(values):
+        total = np.bincount(cell, np.repeat(values, tried), n_nodes * tried * BINS)
+        return total.reshape(n_nodes, tried, BINS).cumsum(axis=2)
+
+    mass = below(weight)
+    left, right = mass[..., :-1], mass[..., -1:] - mass[..., :-1]
+    gain = np.zeros_like(left)
+    for target in targets.T:
+        total = below(weight * target)
+        low, high = total[..., :-1], total[..., -1:] - total[..., :-1]
+        gain += (low ** 2 / np.maximum(left, 1e-9) + high ** 2 / np.maximum(right, 1e-9)
+                 - total[..., -1:] ** 2 / np.maximum(mass[..., -1:], 1e-9))
+    gain = np.where((left >= min_rows) & (right >= min_rows), gain, 0.0).reshape(n_nodes, -1)
+    best = gain.argmax(axis=1)
+    nodes = np.arange(n_nodes)
+    return gain[nodes, best], columns[nodes, best // (BINS - 1)], best % (BINS - 1)
+
+
+def _grow(bins, cuts, targets, curvature, weight, depth, min_rows, tried, rng, first):
+    """One tree, level by level: its node table, numbered from ``first``, and the value that it
+    gives to each row. A node without a split leads to itself."""
+    node, rows, n_nodes = np.zeros(len(bins), dtype=int), np.arange(len(bins)), 1
+    fitted, levels = np.zeros_like(targets), []
+    for level in range(depth + 1):
+        total = lambda v: np.stack([np.bincount(node, weight[rows] * c, n_nodes)
+                                    for c in v[rows].T], axis=1)
+        value = total(targets) / np.maximum(total(curvature), 1e-9)
+        fitted[rows] = value[node]
+        columns = rng.random((n_nodes, bins.shape[1])).argpartition(tried - 1, axis=1)[:, :tried]
+        gain, column, at = _best_splits(bins[rows], targets[rows], weight[rows], node, n_nodes,
+                                        columns, min_rows)
+        split = (gain > 1e-9) & (level < depth)
+        child = first + n_nodes + 2 * (np.cumsum(split) - 1)
+        levels.append({"feature": column, "cut": np.where(split, cuts[at, column], np.inf),
+                       "left": np.where(split, child, first + np.arange(n_nodes)),
+                       "value": value, "gain": np.where(split, gain, 0.0),
+                       "level": np.full(n_nodes, level)})
+        if not split.any():
+            break
+        going = split[node]
+        rows, node = rows[going], node[going]
+        node = child[node] - first - n_nodes + (bins[rows, column[node]] > at[node])
+        first, n_nodes = first + n_nodes, 2 * int(split.sum())
+    return {k: np.concatenate([one[k] for one in levels]) for k in levels[0]}, fitted
+
+
+def _joined(trees: list[dict], depth: int) -> Model:
+    sizes = [len(t["cut"]) for t in trees]
+    return {k: np.concatenate([t[k] for t in trees]) for k in trees[0]} | {
+        "roots": np.cumsum([0, *sizes[:-1]]), "trees": np.array(len(trees)),
+        "depth": np.array(depth)}
+
+
+def _end(model: Model) -> int:
+    """Number of nodes in the trees that count."""
+    n = int(model["trees"])
+    return model["roots"][n] if n < len(model["roots"]) else len(model["cut"])
+
+
+def _tree_sum(model: Model, x: np.ndarray) -> np.ndarray:
+    total, rows = np.zeros((len(x), model["value"].shape[1])), np.arange(len(x))
+    for root in model["roots"][:int(model["trees"])]:
+        node = np.full(len(x), root)
+        for _ in range(int(model["depth"])):
+            below = model["left"][node] + (x[rows, model["feature"][node]] > model["cut"][node])
+            if (below == node).all():
+                break
+            node = below
+        total += model["value"][node]
+    return total
+
+
+def fit_forest(x, y, n_classes, trees=100, min_leaf=1, features="sqrt") -> Model:
+    """Trees on resampled rows, grown until their leaves are pure."""
+    rng = np.random.default_rng(SEED)
+    cuts, bins = _binned(x)
+    truth, d = np.eye(n_classes)[y], x.shape[1]
+    tried = max(1, int(np.sqrt(d) if features == "sqrt" else np.log2(d)))
+    grown, nodes = [], 0
+    for _ in range(trees):
+        weight = np.bincount(rng.integers(0, len(x), len(x)), minlength=len(x)).astype(float)
+        drawn = weight > 0
+        tree, _ = _grow(bins[drawn], cuts, truth[drawn], np.ones_like(truth[drawn]), weight[drawn],
+                        len(x), min_leaf, tried, rng, nodes)
+        grown.append(tree)
+        nodes += len(tree["cut"])
+    return _joined(grown, len(x))
+
+
+def fit_boosting(x, y, n_classes, stages=100, rate=0.1, depth=3, subsample=1.0) -> Model:
+    """Each stage is one tree whose leaves correct the scores of all classes at once. Its splits
+    choose among a random third of the features. Stages end early once nothing is left to
+    correct."""
+    rng = np.random.default_rng(SEED)
+    cuts, bins = _binned(x)
+    truth = np.eye(n_classes)[y]
+    scores, grown, nodes = np.zeros_like(truth), [], 0
+    for _ in range(stages):
+        found = softmax(scores)
+        drawn = (rng.permutation(len(x)) < max(1, round(subsample * len(x)))).astype(float)
+        tree, fitted = _grow(bins, cuts, truth - found, found * (1 - found) + 1e-3, drawn, depth, 1,
+                             -(-x.shape[1] // 3), rng, nodes)
+        tree["value"] = rate * tree["value"]
+        scores += rate * fitted
+        grown.append(tree)
+        nodes += len(tree["cut"])
+        if np.abs(truth - found).max() < 0.01:
+            break
+    return _joined(grown, depth)
+
+
+def forest_probabilities(model: Model, x: np.ndarray) -> np.ndarray:
+    return _tree_sum(model, x) + 1e-12
+
+
+def boosting_probabilities(model: Model, x: np.ndarray) -> np.ndarray:
+    return softmax(_tree_sum(model, x))
+
+
+# The grids
+
+LOGISTIC = Family("logistic_regression", [
+    Candidate(f"C={c},penalty={penalty}", {"c": c, "penalty": penalty})
+    for c, penalty in product([0.1, 1, 10, 100], ["l1", "l2"])],
+    fit_logistic, logistic_probabilities)
+
+FOREST = Family("random_forest", [
+    Candidate(f"trees={trees},depth={depth or 'unlimited'},min_leaf={leaf},features={features}",
+              {"trees": 200, "min_leaf": leaf, "features": features},
+              {"trees": trees} | ({"depth": depth} if depth else {}))
+    for trees, depth, leaf, features in product([50, 100, 200], [10, 20, None], [1, 2, 4],
+                                                ["sqrt", "log2"])],
+    fit_forest, forest_probabilities)
+
+BOOSTING = Family("gradient_boosting", [
+    Candidate(f"stages={stages},rate={rate},depth={depth},subsample={subsample}",
+              {"stages": 200, "rate": rate, "depth": depth, "subsample": subsample},
+              {"trees": stages})
+    for stages, rate, depth, subsample in product([50, 100, 200], [0.05, 0.1, 0.2], [3, 5, 7],
+                                                  [0.8, 0.9, 1.0])],
+    fit_boosting, boosting_probabilities)
+
+SVM = Family("svm", [
+    Candidate(f"C={c},kernel={kernel},gamma={gamma}",
+              {"c": c} | ({"gamma": gamma} if kernel == "rbf" else {}))
+    for c, kernel, gamma in product([0.1, 1, 10], ["rbf", "linear"], ["scale", "auto"])],
+    fit_svm, svm_probabilities)
+
+FAMILIES = {f.name: f for f in (LOGISTIC, FOREST, BOOSTING, SVM)}

@@ -1,270 +1,265 @@
-"""Grid search with stratified folds, refitting, selection across families, scoring and
-the model store.
-
-The labelled feature table is prepared once: a seeded stratified test split, seeded
-stratified folds on the training rows, features as one vector column, and the label as its
-index in code-point order. It is written to the shared folder so every fit reads the same
-rows. Fits of (candidate, fold) run concurrently from a thread pool; each fit is an MLlib
-job over the distributed table. Only scalar accuracies and fitted models reach the driver.
+"""Search over classifier families: cross-validated grids, refitting, selection, scoring and the
+model store.
+
+Every fit of the search is one Spark task, so all candidates and folds of all families run side by
+side. A fit reads at most ``MAX_FIT_ROWS`` labelled rows, drawn by a hash of the row id and
+broadcast once. Scoring runs over all rows where they lie.
 """
 
 from __future__ import annotations
 
 import json
-import math
-import traceback
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import statistics
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strider.ml import models as M
 from strider.operators.selection import stratified_folds, stratified_split
 from strider.session import materialize
+from strider.sources.stores import StoreError
 
 ROW_ID = "row_id"
+MAX_FIT_ROWS = 2000  # bounds the memory and time of one fit; raise it for more exact models
+WHOLE = -1  # in place of a fold: the model fitted on all folds
 
 
 @dataclass
 class TrainingData:
-    """Prepared rows: ``row_id``, ``features`` (vector), ``label``, ``label_index``,
-    ``split`` ('train'/'test'), ``fold`` (train rows only), ``user_id``."""
+    """Prepared rows: ``row_id``, ``features`` (array), ``label``, ``label_index``, ``split``
+    ('train' or 'test'), ``fold`` (train rows only) and ``user_id``."""
     rows: DataFrame
     labels: list[str]
     feature_names: list[str]
 
-    @property
-    def train(self) -> DataFrame:
-        return self.rows.filter(F.col("split") == "train")
 
-    @property
-    def test(self) -> DataFrame:
-        return self.rows.filter(F.col("split") == "test")
+@dataclass
+class FittedModel:
+    family: str
+    params: str
+    labels: list[str]
+    feature_names: list[str]
+    importances: list[float] | None
+    summary: dict
+    arrays: M.Model
+
+
+@dataclass
+class Result:
+    """One family's search. ``candidates`` holds (params, mean and spread of fold accuracy);
+    ``models`` the best one's model for each held-out fold, and under ``WHOLE`` that of all."""
+    family: M.Family
+    candidates: list[tuple[str, float, float]]
+    best: tuple[str, float, float] | None = None
+    models: dict[int, M.Model] | None = None
+    train_accuracy: float | None = None
+    test_accuracy: float | None = None
+    error: str | None = None
 
 
-def prepare(table: DataFrame, row_id: str, label: str, features: str,
-            feature_names: list[str], user: str | None = None, test_share: float = 0.2,
-            n_folds: int = 5, seed: int = M.SEED, split: DataFrame | None = None
-            ) -> TrainingData:
+def prepare(table: DataFrame, row_id: str, label: str, features: str, feature_names: list[str],
+            user: str | None = None, test_share: float = 0.2, n_folds: int = 5,
+            seed: int = M.SEED, split: DataFrame | None = None) -> TrainingData:
     """Label-index, split and fold a feature table with an array column of features.
 
     ``split`` may give an explicit ``(row_id, split)`` assignment instead of the seeded
     stratified one.
     """
     base = table.select(F.col(row_id).alias(ROW_ID), F.col(label).alias("label"),
-                        F.col(features).alias("f"),
-                        (F.col(user) if user else F.lit(None).cast("long")).alias("user_id"))
+                        F.col(features).alias("features"),
+                        (F.col(user) if user else F.lit(None)).cast("long").alias("user_id"))
     labels = sorted(r.label for r in base.select("label").distinct().collect())
     if split is None:
         split = stratified_split(base, "label", ROW_ID, test_share, seed).select(ROW_ID, "split")
     folds = stratified_folds(base.join(split, ROW_ID).filter(F.col("split") == "train"),
                              "label", ROW_ID, n_folds, seed).select(ROW_ID, "fold")
-    names = F.array(*[F.lit(x) for x in labels])
+    index = F.array_position(F.array(*map(F.lit, labels)), F.col("label")) - 1
     rows = (base.join(split, ROW_ID).join(folds, ROW_ID, "left")
-            .select(ROW_ID, "label", (F.array_position(names, F.col("label")) - 1)
-                    .cast("double").alias(M.LABEL, metadata=M.label_metadata(len(labels))),
-                    array_to_vector("f").alias(M.FEATURES),
-                    "split", "fold", "user_id"))
+            .select(ROW_ID, "label", index.cast("int").alias("label_index"), "features", "split",
+                    F.col("fold").cast("int").alias("fold"), "user_id"))
     return TrainingData(materialize(rows, "training-rows"), labels, feature_names)
 
 
-def accuracy(model: PipelineModel, rows: DataFrame) -> float:
-    scored = model.transform(rows)
-    value = scored.select(F.avg((F.col("prediction") == F.col(M.LABEL)).cast("double"))).first()[0]
-    return float(value) if value is not None else float("nan")
+def _run_fits(data: TrainingData, jobs: list[tuple], work: Callable, schema: str,
+              max_rows: int) -> list:
+    """``work(job, x, y, fold)`` for every job, each in its own task; it yields result rows."""
+    spark = data.rows.sparkSession
+    drawn = (data.rows.where("split = 'train'").orderBy(F.xxhash64(ROW_ID), ROW_ID)
+             .limit(max_rows).select("features", "label_index", "fold").toPandas())
+    rows = spark.sparkContext.broadcast((
+        np.array(drawn["features"].tolist(), dtype=float), drawn["label_index"].to_numpy(int),
+        drawn["fold"].to_numpy(int)))
+
+    def run(batches):
+        for batch in batches:
+            for i in batch["id"]:
+                yield pd.DataFrame(list(work(jobs[i], *rows.value)), dtype=object)
+
+    return spark.range(0, len(jobs), 1, len(jobs)).mapInPandas(run, schema).collect()
+
+
+def search(data: TrainingData, families: list[M.Family],
+           max_rows: int = MAX_FIT_ROWS) -> list[Result]:
+    """Search each family's grid by accuracy on held-out folds, and refit the best candidate (the
+    first one on ties). A family that fails keeps its place, with the error."""
+    n_classes = len(data.labels)
+    folds = [r.fold for r in data.rows.where("split = 'train'").select("fold").distinct()
+             .orderBy("fold").collect()]
+    fits = {(f.name, json.dumps(c.settings)): (f, c.settings)
+            for f in families for c in f.candidates}
+
+    def judge(job, x, y, fold):
+        (family, settings), held = job
+        out = fold == held
+        try:
+            model = M.train(family, x[~out], y[~out], n_classes, settings)
+            for c in family.candidates:
+                if c.settings == settings:
+                    found = M.probabilities(family, model | _part(c), x[out]).argmax(axis=1)
+                    yield family.name, c.params, held, float((found == y[out]).mean()), None
+        except (ValueError, ArithmeticError, np.linalg.LinAlgError) as e:
+            yield family.name, None, held, None, f"{type(e).__name__}: {e}"
+
+    scores: dict[tuple, list[float]] = {}
+    results = {f.name: Result(f, []) for f in families}
+    for r in _run_fits(data, [(fit, held) for fit in fits.values() for held in folds], judge,
+                       "family string, params string, fold int, accuracy double, error string",
+                       max_rows):
+        scores.setdefault((r.family, r.params), []).append(r.accuracy)
+        results[r.family].error = results[r.family].error or r.error
+    working = [r for r in results.values() if r.error is None]
+    for r in working:
+        for c in r.family.candidates:
+            found = scores[r.family.name, c.params]
+            r.candidates.append((c.params, statistics.fmean(found), statistics.pstdev(found)))
+        r.best, r.models = max(r.candidates, key=lambda c: c[1]), {}
+
+    def refit(job, x, y, fold):
+        family, c, held = job
+        model = M.train(family, x[fold != held], y[fold != held], n_classes, c.settings)
+        yield family.name, held, M.to_bytes(model | _part(c))
+
+    chosen = [(r.family, next(c for c in r.family.candidates if c.params == r.best[0]))
+              for r in working]
+    jobs = [(family, c, held) for family, c in chosen for held in [WHOLE, *folds]]
+    for r in _run_fits(data, jobs, refit, "family string, fold int, model binary",
+                       max_rows) if jobs else []:
+        results[r.family].models[r.fold] = M.from_bytes(r.model)
+    _measure(data, working)
+    return list(results.values())
+
+
+def _part(candidate: M.Candidate) -> M.Model:
+    return {k: np.array(v) for k, v in candidate.part.items()}
+
+
+def _measure(data: TrainingData, results: list[Result]) -> None:
+    """Accuracy of every refitted model on all training and all test rows, in one pass."""
+    if not results:
+        return
+    rows = data.rows
+    for i, r in enumerate(results):
+        rows = rows.withColumn(f"p{i}", _probability(r.family, {WHOLE: r.models[WHOLE]}))
+    right = [F.avg((_first_largest(f"p{i}") == F.col("label_index") + 1).cast("double"))
+             .alias(f"a{i}") for i in range(len(results))]
+    found = {r.split: r for r in rows.groupBy("split").agg(*right).collect()}
+    for i, r in enumerate(results):
+        r.train_accuracy = found["train"][f"a{i}"] if "train" in found else None
+        r.test_accuracy = found["test"][f"a{i}"] if "test" in found else None
+
+
+def _probability(family: M.Family, models: dict[int, M.Model], fold: Column | None = None) -> Column:
+    """Class probabilities of the ``features`` column, by the model of the row's fold."""
+    @F.pandas_udf("array<double>")
+    def score(features: pd.Series, folds: pd.Series) -> pd.Series:
+        out = pd.Series([None] * len(features), dtype=object)
+        for key, model in models.items():
+            places = np.flatnonzero(folds.to_numpy() == key)
+            if len(places):
+                x = np.array(features.iloc[places].tolist(), dtype=float)
+                out.iloc[places] = pd.Series(list(M.probabilities(family, model, x)), index=places)
+        return out
+    return score("features", F.lit(WHOLE) if fold is None else F.coalesce(fold, F.lit(WHOLE)))
+
+
+def _first_largest(probability: str) -> Column:
+    return F.array_position(probability, F.array_max(probability))
+
+
+def _labelled(rows: DataFrame, labels: list[str]) -> DataFrame:
+    name = F.element_at(F.array(*map(F.lit, labels)), _first_largest("probability").cast("int"))
+    return rows.withColumns({"prediction": name, "confidence": F.array_max("probability")})
+
+
+def search_table(spark: SparkSession, results: list[Result]) -> DataFrame:
+    """A row per candidate of every family."""
+    rows = [(r.family.name, *c, c is r.best, r.test_accuracy if c is r.best else None)
+            for r in results for c in r.candidates]
+    return spark.createDataFrame(rows, "model string, params string, cv_mean double, "
+                                       "cv_std double, is_best boolean, test_accuracy double")
+
+
+def selected(results: list[Result]) -> Result | None:
+    """The family with the best test accuracy, the earlier one on ties."""
+    return max((r for r in results if r.test_accuracy is not None),
+               key=lambda r: r.test_accuracy, default=None)
+
+
+def selection_table(spark: SparkSession, results: list[Result]) -> DataFrame:
+    """A row per family with its best candidate."""
+    chosen = selected(results)
+    rows = [(r.family.name, *(r.best or (None, None, None)), r.train_accuracy, r.test_accuracy,
+             r is chosen, r.error) for r in results]
+    return spark.createDataFrame(rows, "model string, best_params string, cv_mean double, "
+                                       "cv_std double, train_accuracy double, "
+                                       "test_accuracy double, is_selected boolean, error string")
+
+
+def prediction_table(data: TrainingData, result: Result) -> DataFrame:
+    """Each training row scored by the model that hasn't seen its fold, each test row by the
+    refitted model."""
+    rows = data.rows.withColumn("probability", _probability(result.family, result.models,
+                                                            F.col("fold")))
+    return _labelled(rows, data.labels).select(
+        F.lit(result.family.name).alias("model"),
+        F.when(F.col("split") == "train", "cv").otherwise("test").alias("split"), "fold",
+        F.col(ROW_ID).alias("window_key"), "user_id", "label", "prediction", "probability")
 
 
-def _nonconstant(rows: DataFrame, n_features: int) -> int:
-    arr = vector_to_array(F.col(M.FEATURES))
-    stats = rows.agg(*[F.stddev_pop(arr[i]).alias(f"s{i}") for i in range(n_features)]).first()
-    return sum(1 for v in stats if v is not None and v > 0)
+def fitted(data: TrainingData, result: Result) -> FittedModel:
+    """The refitted best candidate with all that scoring other rows needs."""
+    model = result.models[WHOLE]
+    shares = M.importances(model)
+    summary = {"cv_mean": result.best[1], "cv_std": result.best[2],
+               "train_accuracy": result.train_accuracy, "test_accuracy": result.test_accuracy}
+    return FittedModel(result.family.name, result.best[0], data.labels, data.feature_names,
+                       None if shares is None else shares.tolist(), summary, model)
 
 
-@dataclass
-class SearchResult:
-    family: str
-    table: list[tuple]          # (params, cv_mean, cv_std, is_best, test_accuracy)
-    best: M.Candidate | None
-    best_model: PipelineModel | None
-    cv_mean: float | None = None
-    cv_std: float | None = None
-    train_accuracy: float | None = None
-    test_accuracy: float | None = None
-    error: str | None = None
-    fold_models: dict = field(default_factory=dict)
-
-
-def grid_search(data: TrainingData, family: str, parallelism: int = 8,
-                candidates: list[M.Candidate] | None = None) -> SearchResult:
-    """Cross-validated search over a family's grid: mean and population spread of fold
-    accuracy per candidate, the best one (first in grid order on ties) refitted on all
-    training rows and scored on the test rows."""
-    train = data.train
-    folds = sorted(r.fold for r in train.select("fold").distinct().collect())
-    sizes = {r.fold: r.n for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_train = sum(sizes.values())
-    n_features = len(data.feature_names)
-    nonconstant = _nonconstant(train, n_features)
-    candidates = candidates if candidates is not None else M.family_grid(family, n_train)
-
-    def run(job):
-        cand, fold = job
-        fit_rows = train.filter(F.col("fold") != fold)
-        model = M.make_pipeline(cand, n_train - sizes[fold], n_features, nonconstant).fit(fit_rows)
-        return cand.params, fold, accuracy(model, train.filter(F.col("fold") == fold))
-
-    jobs = [(c, f) for c in candidates for f in folds]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, jobs))
-    scores: dict[str, list[float]] = {}
-    for params, _, acc in results:
-        scores.setdefault(params, []).append(acc)
-    summary = []
-    for cand in candidates:
-        accs = scores[cand.params]
-        mean = sum(accs) / len(accs)
-        std = math.sqrt(sum((a - mean) ** 2 for a in accs) / len(accs))
-        summary.append((cand, mean, std))
-    best_mean = max(m for _, m, _ in summary)
-    best_cand, _, best_std = next(t for t in summary if t[1] == best_mean)
-    model = M.make_pipeline(best_cand, n_train, n_features, nonconstant).fit(train)
-    test_acc = accuracy(model, data.test)
-    train_acc = accuracy(model, train)
-    table = [(c.params, m, s, c is best_cand, test_acc if c is best_cand else None)
-             for c, m, s in summary]
-    return SearchResult(family, table, best_cand, model, best_mean, best_std, train_acc,
-                        test_acc)
-
-
-def search_table(spark: SparkSession, result: SearchResult) -> DataFrame:
-    return spark.createDataFrame(result.table, "params string, cv_mean double, cv_std double, "
-                                               "is_best boolean, test_accuracy double")
-
-
-def select_family(data: TrainingData, families: list[str], parallelism: int = 8
-                  ) -> list[SearchResult]:
-    """Search each requested family; a family that fails keeps its row with the error."""
-    out = []
-    for family in families:
-        try:
-            out.append(grid_search(data, family, parallelism))
-        except Exception as e:
-            out.append(SearchResult(family, [], None, None,
-                                    error=f"{type(e).__name__}: {e}"[:2000]))
-            traceback.print_exc()
-    return out
-
-
-def selection_table(spark: SparkSession, results: list[SearchResult]) -> DataFrame:
-    """One row per family; ``is_selected`` marks the best test accuracy (earlier family on
-    ties)."""
-    ok = [r for r in results if r.error is None and r.test_accuracy is not None]
-    chosen = max(ok, key=lambda r: r.test_accuracy) if ok else None
-    if chosen is not None:
-        chosen = next(r for r in ok if r.test_accuracy == chosen.test_accuracy)
-    rows = [(r.family, r.best.params if r.best else None, r.cv_mean, r.cv_std,
-             r.train_accuracy, r.test_accuracy, r is chosen, r.error) for r in results]
-    return spark.createDataFrame(rows, "model string, best_params string, cv_mean double, "
-                                       "cv_std double, train_accuracy double, "
-                                       "test_accuracy double, is_selected boolean, "
-                                       "error string")
-
-
-def score(model: PipelineModel, rows: DataFrame, labels: list[str],
-          keep: list[str]) -> DataFrame:
-    """``keep`` columns, predicted label, confidence and the class probabilities in label
-    order."""
-    names = F.array(*[F.lit(x) for x in labels])
-    scored = model.transform(rows)
-    prob = vector_to_array(F.col("probability"))
-    return scored.select(*keep, names[F.col("prediction").cast("int")].alias("prediction"),
-                         F.array_max(prob).alias("confidence"), prob.alias("probability"))
-
-
-def prediction_table(data: TrainingData, result: SearchResult, parallelism: int = 8
-                     ) -> DataFrame:
-    """Out-of-fold predictions of the family's best candidate on the training rows and the
-    refitted model's predictions on the test rows, in the prediction-table layout."""
-    train = data.train
-    folds = sorted(r.fold for r in train.select("fold").distinct().collect())
-    n_train = train.count()
-    nonconstant = _nonconstant(train, len(data.feature_names))
-    keep = [ROW_ID, "user_id", "label"]
-
-    def oof(fold):
-        fit_rows = train.filter(F.col("fold") != fold)
-        model = M.make_pipeline(result.best, fit_rows.count(), len(data.feature_names),
-                                nonconstant).fit(fit_rows)
-        return score(model, train.filter(F.col("fold") == fold), data.labels, keep).withColumns(
-            {"split": F.lit("cv"), "fold": F.lit(fold).cast("int")})
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(oof, folds))
-    test = score(result.best_model, data.test, data.labels, keep).withColumns(
-        {"split": F.lit("test"), "fold": F.lit(None).cast("int")})
-    out = test
-    for p in parts:
-        out = out.unionByName(p)
-    return out.select(F.lit(result.family).alias("model"), "split", "fold",
-                      F.col(ROW_ID).alias("window_key"), "user_id", "label", "prediction",
-                      "probability")
-
-
-def importances(model: PipelineModel, feature_names: list[str]) -> list[tuple[str, float]]:
-    """Per-feature importance of a fitted pipeline: tree importances for forests and boosted
-    trees (averaged over one-vs-rest models), mean absolute coefficient over classes for
-    linear models; empty for models with neither (a radial kernel)."""
-    from pyspark.ml.classification import (LogisticRegressionModel, OneVsRestModel,
-                                           RandomForestClassificationModel, GBTClassificationModel,
-                                           LinearSVCModel)
-    from strider.ml.models import RandomFourierFeatures
-
-    stages = model.stages
-    if any(isinstance(s, RandomFourierFeatures) for s in stages):
-        return []
-    clf = next((s for s in stages if isinstance(s, (LogisticRegressionModel, OneVsRestModel,
-                                                    RandomForestClassificationModel))), None)
-    d = len(feature_names)
-    values = None
-    if isinstance(clf, RandomForestClassificationModel):
-        values = clf.featureImportances.toArray().tolist()
-    elif isinstance(clf, LogisticRegressionModel):
-        m = clf.coefficientMatrix.toArray()
-        values = [float(abs(m[:, j]).mean()) for j in range(d)]
-    elif isinstance(clf, OneVsRestModel):
-        subs = clf.models
-        if all(isinstance(s, GBTClassificationModel) for s in subs):
-            arrs = [s.featureImportances.toArray() for s in subs]
-        elif all(isinstance(s, LinearSVCModel) for s in subs):
-            arrs = [abs(s.coefficients.toArray()) for s in subs]
-        else:
-            return []
-        values = [float(sum(a[j] for a in arrs) / len(arrs)) for j in range(d)]
-    if values is None:
-        return []
-    return list(zip(feature_names, [float(v) for v in values]))
-
-
-def save_model(path: str, family: str, model: PipelineModel, data: TrainingData,
-               summary: dict) -> None:
-    """Save the pipeline with its family, labels, feature names, importances and summary."""
-    model.write().overwrite().save(f"{path}/pipeline")
-    spark = data.rows.sparkSession
-    meta = {"family": family, "labels": data.labels, "feature_names": data.feature_names,
-            "importances": importances(model, data.feature_names), "summary": summary}
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
-        "overwrite").json(f"{path}/meta")
+def score(model: FittedModel, rows: DataFrame, keep: list[str],
+          family: M.Family | None = None) -> DataFrame:
+    """``keep`` columns, predicted label, confidence and the probability of every label for rows
+    with an array column ``features``. Name the ``family`` if it isn't a built-in one."""
+    family = family or M.FAMILIES[model.family]
+    scored = rows.select(*keep, _probability(family, {WHOLE: model.arrays}).alias("probability"))
+    return _labelled(scored, model.labels).select(*keep, "prediction", "confidence", "probability")
+
 
+def save_model(spark: SparkSession, path: str, model: FittedModel) -> None:
+    about = {k: v for k, v in asdict(model).items() if k != "arrays"}
+    spark.createDataFrame([(json.dumps(about), M.to_bytes(model.arrays))],
+                          "about string, arrays binary").coalesce(1).write.parquet(path)
 
-def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
-    """Load a saved model and its metadata; a missing path is an error."""
-    from strider.sources.stores import StoreError
 
+def load_model(spark: SparkSession, path: str) -> FittedModel:
+    """Load a saved model; a missing one is an error."""
+    from pyspark.errors import AnalysisException
     try:
-        meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
-    except Exception as e:
+        row = spark.read.parquet(path).first()
+    except AnalysisException as e:
         raise StoreError(f"no saved model at {path}") from e
-    return PipelineModel.load(f"{path}/pipeline"), meta
+    return FittedModel(**json.loads(row.about), arrays=M.from_bytes(row.arrays))

@@ -1,121 +1,115 @@
 """Training and scoring jobs: per-family grid searches on the benchmark features, selection
-across families, cross-validation, importances, batch and stream scoring, hold-out
-evaluation and the model store.
+across families, cross-validation, importances, batch scoring, hold-out evaluation and the
+model store.
 
-The family searches behind selection are expensive, so a selection run is kept below the
-shared folder, keyed by the source tables; the jobs that only need the selected model
-(scoring, importances, the store) reuse it instead of searching again.
+A search is kept below the shared folder under the state of its source tables. Jobs that need its
+model reuse it; changed tables start a new search.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import os
 
-from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strider.ml import models as M
 from strider.ml import training as TR
 from strider.operators import evaluation as E
-from strider.operators.selection import feature_family, stratified_folds
+from strider.operators.selection import feature_family
 from strider.plans import benchmark as B
-from strider.session import run_folder, storage_path
-from strider.sources.stores import StoreError
+from strider.session import file_system, run_folder, storage_path
 
-# Families searched when selecting a model. The boosted-tree grid (81 candidates of
-# one-vs-rest boosted trees, hundreds of thousands of tree fits) is available through
-# ``train_gradient_boosting`` and ``select_models(families=...)`` but is not part of the
-# default selection.
-SELECTION_FAMILIES = ["logistic_regression", "random_forest", "svm"]
-PARALLELISM = 8
-RUN_VERSION = "1"
+BENCHMARK_TABLES = ["har_windows", "activity_codes", "har_feature_names"]
+RUN_VERSION = "2"
 
 
-def benchmark_training(spark: SparkSession, tables_dir: str) -> TR.TrainingData:
+def official_split(rows: DataFrame) -> DataFrame:
+    """The benchmark's own assignment of windows to training and test."""
+    return rows.select(F.col("window_row").alias(TR.ROW_ID),
+                       F.when(F.col("dataset_split") == "test", "test").otherwise("train")
+                       .alias("split"))
+
+
+def benchmark_training(spark: SparkSession, tables_dir: str, **options) -> TR.TrainingData:
     rows = B.benchmark_rows(spark, tables_dir)
     names = [r.column_name for r in B.dictionary(spark, tables_dir).orderBy("feature_index")
              .collect()]
-    return TR.prepare(rows, "window_row", "activity", "features", names, user="subject")
+    return TR.prepare(rows, "window_row", "activity", "features", names, user="subject", **options)
+
+
+def run_for(spark: SparkSession, kind: str, tables_dir: str, tables: list[str],
+            families: list[str] | None) -> tuple[str, bool]:
+    """Folder of a finished run over these very tables, or a new folder, and whether it is
+    finished. A note under the tables' sizes and times of change leads to the folder; it is
+    written last, so that a broken run is never taken for a finished one."""
+    state = []
+    for table in tables:
+        fs, path = file_system(spark, f"{tables_dir.rstrip('/')}/{table}.parquet")
+        held = fs.getContentSummary(path)
+        state.append([str(path), held.getLength(), held.getFileCount(),
+                      fs.getFileStatus(path).getModificationTime()])
+    key = hashlib.sha256(json.dumps([kind, state, families, RUN_VERSION]).encode()).hexdigest()
+    path = storage_path(spark, "model_runs", f"{kind}-{key[:16]}")
+    fs, target = file_system(spark, path)
+    attempts = [s.getPath().toString() for s in fs.listStatus(target)] if fs.exists(target) else []
+    for attempt in sorted(attempts):
+        if fs.exists(file_system(spark, f"{attempt}/summary/_SUCCESS")[1]):
+            return attempt, True
+    return f"{path}/{run_folder(spark, 'run').rsplit('/', 1)[1]}", False
+
+
+def run_selection(data: TR.TrainingData, path: str, families: list[str] | None = None) -> None:
+    """Search the families (all by default). Write every candidate, each family's prediction
+    table, the leaderboard, the selected model and last the summary below ``path``."""
+    spark = data.rows.sparkSession
+    results = TR.search(data, [M.FAMILIES[f] for f in families or M.FAMILIES])
+    TR.search_table(spark, results).write.parquet(f"{path}/candidates")
+    chosen = TR.selected(results)
+    if chosen:
+        for r in results:
+            if r.error is None:
+                TR.prediction_table(data, r).select(
+                    F.concat_ws(":", "model", "window_key").alias("k"), "*").withColumn(
+                    "prediction_id", F.xxhash64("k")).drop("k").write.mode("append").parquet(
+                    f"{path}/predictions")
+        E.model_leaderboard(spark.read.parquet(f"{path}/predictions")).write.parquet(
+            f"{path}/leaderboard")
+        TR.save_model(spark, f"{path}/model", TR.fitted(data, chosen))
+    TR.selection_table(spark, results).write.parquet(f"{path}/summary")
+
+
+def benchmark_selection(spark: SparkSession, tables_dir: str,
+                        families: list[str] | None = None) -> str:
+    """Folder of the benchmark model-selection run for these tables, running it if needed."""
+    path, done = run_for(spark, "benchmark", tables_dir, BENCHMARK_TABLES, families)
+    if not done:
+        run_selection(benchmark_training(spark, tables_dir), path, families)
+    return path
 
 
-def _search(family: str):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        data = benchmark_training(spark, tables_dir)
-        return TR.search_table(spark, TR.grid_search(data, family, PARALLELISM))
-    return job
+def _candidates(spark: SparkSession, tables_dir: str, family: M.Family) -> DataFrame:
+    """The family's searched candidates; its fitted best one stays in the run's folder."""
+    path = benchmark_selection(spark, tables_dir, [family.name])
+    return spark.read.parquet(f"{path}/candidates").drop("model")
 
 
 def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _search("logistic_regression")(spark, tables_dir)
+    return _candidates(spark, tables_dir, M.LOGISTIC)
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _search("random_forest")(spark, tables_dir)
+    return _candidates(spark, tables_dir, M.FOREST)
 
 
 def train_gradient_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _search("gradient_boosting")(spark, tables_dir)
+    return _candidates(spark, tables_dir, M.BOOSTING)
 
 
 def train_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _search("svm")(spark, tables_dir)
-
-
-def _run_path(spark: SparkSession, kind: str, tables_dir: str, families: list[str]) -> str:
-    key = hashlib.sha1(json.dumps([kind, tables_dir.rstrip("/"), families, RUN_VERSION])
-                       .encode()).hexdigest()[:16]
-    return storage_path(spark, "model_runs", f"{kind}-{key}")
-
-
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
-def run_selection(spark: SparkSession, data: TR.TrainingData, path: str,
-                  families: list[str]) -> DataFrame:
-    """Search every family, write the summary, every family's prediction table and the
-    selected model below ``path``; return the summary."""
-    results = TR.select_family(data, families, PARALLELISM)
-    summary = TR.selection_table(spark, results)
-    summary.write.mode("overwrite").parquet(f"{path}/summary")
-    preds = [TR.prediction_table(data, r, PARALLELISM) for r in results if r.error is None]
-    if preds:
-        table = preds[0]
-        for p in preds[1:]:
-            table = table.unionByName(p)
-        table.write.mode("overwrite").parquet(f"{path}/predictions")
-        E.model_leaderboard(spark.read.parquet(f"{path}/predictions")).write.mode(
-            "overwrite").parquet(f"{path}/leaderboard")
-    chosen = [r for r, row in zip(results, summary.collect()) if row.is_selected]
-    if chosen:
-        c = chosen[0]
-        TR.save_model(f"{path}/model", c.family, c.best_model, data,
-                      {"best_params": c.best.params, "cv_mean": c.cv_mean, "cv_std": c.cv_std,
-                       "train_accuracy": c.train_accuracy, "test_accuracy": c.test_accuracy})
-    local = _local(path)
-    if local is not None:
-        with open(os.path.join(local, "_COMPLETE"), "w") as fh:
-            fh.write("ok")
-    return spark.read.parquet(f"{path}/summary")
-
-
-def _complete(path: str) -> bool:
-    local = _local(path)
-    return local is not None and os.path.exists(os.path.join(local, "_COMPLETE"))
-
-
-def benchmark_selection(spark: SparkSession, tables_dir: str,
-                        families: list[str] = SELECTION_FAMILIES) -> str:
-    """Path of the benchmark model-selection run for these tables, running it if needed."""
-    path = _run_path(spark, "benchmark", tables_dir, families)
-    if not _complete(path):
-        run_selection(spark, benchmark_training(spark, tables_dir), path, families)
-    return path
+    return _candidates(spark, tables_dir, M.SVM)
 
 
 def activity_model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,31 +120,14 @@ def cross_validate(spark: SparkSession, tables_dir: str, n_folds: int = 10) -> D
     """Ten stratified, seeded folds over all modelling rows with an untuned random forest;
     accuracy and weighted precision, recall and F1 per held-out fold."""
     rows = B.benchmark_rows(spark, tables_dir)
-    names = [r.column_name for r in B.dictionary(spark, tables_dir).orderBy("feature_index")
-             .collect()]
-    all_train = rows.select(F.col("window_row").alias(TR.ROW_ID), F.lit("train").alias("split"))
-    data = TR.prepare(rows, "window_row", "activity", "features", names, user="subject",
-                      split=all_train, n_folds=n_folds)
-    train = data.train
-    n_features = len(names)
-    cand = M.Candidate("random_forest", "default",
-                       lambda nf, nc: [RandomForestClassifier(featuresCol="_scaled",
-                                                              labelCol=M.LABEL, seed=M.SEED)])
-    folds = sorted(r.fold for r in train.select("fold").distinct().collect())
-
-    def oof(fold):
-        fit_rows = train.filter(F.col("fold") != fold)
-        model = M.make_pipeline(cand, fit_rows.count(), n_features, n_features).fit(fit_rows)
-        return TR.score(model, train.filter(F.col("fold") == fold), data.labels,
-                        ["label"]).withColumn("fold", F.lit(fold))
-
-    from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=PARALLELISM) as pool:
-        parts = list(pool.map(oof, folds))
-    preds = parts[0]
-    for p in parts[1:]:
-        preds = preds.unionByName(p)
-    per_fold = E.overall_metrics(preds, ["fold"])
+    everything = rows.select(F.col("window_row").alias(TR.ROW_ID), F.lit("train").alias("split"))
+    data = benchmark_training(spark, tables_dir, split=everything, n_folds=n_folds)
+    untuned = M.Family("random_forest", [M.Candidate("default", {})], M.fit_forest,
+                       M.forest_probabilities)
+    [result] = TR.search(data, [untuned])
+    if result.error:
+        raise ValueError(result.error)
+    per_fold = E.overall_metrics(TR.prediction_table(data, result), ["fold"])
     metrics = [("accuracy", "accuracy"), ("precision_weighted", "weighted_precision"),
                ("recall_weighted", "weighted_recall"), ("f1_weighted", "weighted_f1")]
     long = per_fold.select("fold", F.explode(F.array(*[
@@ -162,17 +139,15 @@ def cross_validate(spark: SparkSession, tables_dir: str, n_folds: int = 10) -> D
         F.avg("v").alias("mean"), F.stddev_pop("v").alias("std"))
 
 
-def _selected(spark: SparkSession, tables_dir: str):
-    path = benchmark_selection(spark, tables_dir)
-    return TR.load_model(spark, f"{path}/model")
+def selected_model(spark: SparkSession, tables_dir: str) -> TR.FittedModel:
+    return TR.load_model(spark, benchmark_selection(spark, tables_dir) + "/model")
 
 
 def model_importance(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """The selected model's most important features with their family and share."""
-    _, meta = _selected(spark, tables_dir)
-    imps = meta["importances"]
-    schema = "column_name string, importance double"
-    df = spark.createDataFrame([(n, float(v)) for n, v in imps], schema)
+    model = selected_model(spark, tables_dir)
+    df = spark.createDataFrame(list(zip(model.feature_names, model.importances or [])),
+                               "column_name string, importance double")
     order = Window.orderBy(F.desc("importance"), "column_name")
     ranked = df.withColumn("rank", F.row_number().over(order).cast("int")).filter(
         F.col("rank") <= top)
@@ -186,38 +161,27 @@ def model_importance(spark: SparkSession, tables_dir: str, top: int = 20) -> Dat
 
 def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every modelling row with the selected model."""
-    model, meta = _selected(spark, tables_dir)
-    rows = B.benchmark_rows(spark, tables_dir).select(
-        "window_row", F.col("features"))
-    from pyspark.ml.functions import array_to_vector
-    vec = rows.select("window_row", array_to_vector("features").alias(M.FEATURES))
-    return TR.score(model, vec, meta["labels"], ["window_row"])
+    return TR.score(selected_model(spark, tables_dir), B.benchmark_rows(spark, tables_dir),
+                    ["window_row"])
 
 
 def holdout_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the selected family with its best parameters on the benchmark's own training
     split and report metrics on its test split; the class report and confusion matrix are
-    written beside the selection run."""
-    path = benchmark_selection(spark, tables_dir)
-    summary = spark.read.parquet(f"{path}/summary").filter("is_selected").first()
-    rows = B.benchmark_rows(spark, tables_dir)
-    names = [r.column_name for r in B.dictionary(spark, tables_dir).orderBy("feature_index")
-             .collect()]
-    split = rows.select(F.col("window_row").alias(TR.ROW_ID),
-                        F.when(F.col("dataset_split") == "test", "test").otherwise("train")
-                        .alias("split"))
-    data = TR.prepare(rows, "window_row", "activity", "features", names, user="subject",
-                      split=split)
-    n_train = data.train.count()
-    cand = next(c for c in M.family_grid(summary.model, n_train)
-                if c.params == summary.best_params)
-    model = M.make_pipeline(cand, n_train, len(names), len(names)).fit(data.train)
-    preds = TR.score(model, data.test, data.labels, ["label"]).withColumn("model",
-                                                                           F.lit(summary.model))
-    E.classification_report(preds, ["model"]).write.mode("overwrite").parquet(
-        f"{path}/holdout_report")
-    E.confusion_matrix(preds, ["model"]).write.mode("overwrite").parquet(
-        f"{path}/holdout_confusion")
+    written to a folder of this run."""
+    best = selected_model(spark, tables_dir)
+    family = M.FAMILIES[best.family]
+    only = M.Family(family.name, [c for c in family.candidates if c.params == best.params],
+                    family.fit, family.probabilities)
+    data = benchmark_training(spark, tables_dir,
+                              split=official_split(B.benchmark_rows(spark, tables_dir)))
+    [result] = TR.search(data, [only])
+    if result.error:
+        raise ValueError(result.error)
+    preds = TR.prediction_table(data, result).where("split = 'test'")
+    path = run_folder(spark, "holdout")
+    E.classification_report(preds, ["model"]).write.parquet(f"{path}/report")
+    E.confusion_matrix(preds, ["model"]).write.parquet(f"{path}/confusion")
     return E.overall_metrics(preds, ["model"]).select(
         "model", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "support")
 
@@ -225,30 +189,34 @@ def holdout_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the selected model with its metadata to a fresh folder, reload it in a new
     session and score the test rows of the stratified split."""
-    model, meta = _selected(spark, tables_dir)
-    data = benchmark_training(spark, tables_dir)
-    path = run_folder(spark, "model-store") + "/model"
-    TR.save_model(path, meta["family"], model, data, meta["summary"])
+    path = run_folder(spark, "model-store")
+    TR.save_model(spark, path, selected_model(spark, tables_dir))
     fresh = spark.newSession()
-    reloaded, meta2 = TR.load_model(fresh, path)
-    test = fresh.read.parquet(*data.rows.inputFiles()).filter(F.col("split") == "test")
-    return TR.score(reloaded, test, meta2["labels"], [TR.ROW_ID]).select(
-        F.col(TR.ROW_ID).alias("window_row"), "prediction", "confidence")
-
-
-def custom_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A user-supplied family joins the search: a multilayer perceptron with its own grid,
-    searched with the same split, folds and scaling as the built-in families."""
-    data = benchmark_training(spark, tables_dir)
-    n_features, n_classes = len(data.feature_names), len(data.labels)
-    candidates = []
-    for hidden in [32, 64]:
-        for iters in [100, 200]:
-            def build(nf, nc, hidden=hidden, iters=iters):
-                return [MultilayerPerceptronClassifier(
-                    featuresCol="_scaled", labelCol=M.LABEL, layers=[nf, hidden, n_classes],
-                    maxIter=iters, seed=M.SEED)]
-            candidates.append(M.Candidate("multilayer_perceptron",
-                                          f"hidden={hidden},iterations={iters}", build))
-    result = TR.grid_search(data, "multilayer_perceptron", PARALLELISM, candidates)
-    return TR.search_table(spark, result).withColumn("model", F.lit("multilayer_perceptron"))
+    data = benchmark_training(fresh, tables_dir)
+    rows = data.rows.where("split = 'test'").withColumnRenamed(TR.ROW_ID, "window_row")
+    return TR.score(TR.load_model(fresh, path), rows, ["window_row"]).drop("probability")
+
+
+def _fit_neighbourhoods(x, y, n_classes, softness=1.0) -> M.Model:
+    centres = np.stack([x[y == c].mean(axis=0) if (y == c).any() else np.full(x.shape[1], 1e3)
+                        for c in range(n_classes)])
+    return {"centres": centres, "softness": np.array(softness * x.shape[1])}
+
+
+def _neighbourhood_probabilities(model: M.Model, x) -> np.ndarray:
+    distance = np.stack([((x - c) ** 2).sum(axis=1) for c in model["centres"]], axis=1)
+    return M.softmax(-distance / model["softness"])
+
+
+NEAREST_CENTRE = M.Family("nearest_centre", [
+    M.Candidate(f"softness={s}", {"softness": s}) for s in [0.1, 1.0]],
+    _fit_neighbourhoods, _neighbourhood_probabilities)
+
+
+def custom_model(spark: SparkSession, tables_dir: str,
+                 family: M.Family = NEAREST_CENTRE) -> DataFrame:
+    """A classifier of the user's own joins the search, with its own grid and the same split, folds
+    and scaling as the built-in families. The default one compares a window with each activity's
+    mean."""
+    results = TR.search(benchmark_training(spark, tables_dir), [family])
+    return TR.search_table(spark, results)

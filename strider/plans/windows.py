@@ -26,11 +26,13 @@ SAMPLING_HZ = 25.0
 AUDIT_CONFIGS = [(5, 0.0), (5, 0.5), (10, 0.0), (10, 0.3), (25, 0.5)]
 
 
-def recording_windows(spark: SparkSession, tables_dir: str,
-                      values: list[str] | None = None) -> DataFrame:
-    """Whole 25-reading windows of every recording, with their rows in time order."""
+def recording_windows(spark: SparkSession, tables_dir: str, values: list[str] | None = None,
+                      cleaned: DataFrame | None = None) -> DataFrame:
+    """Whole 25-reading windows of every recording, with their rows in time order. ``cleaned``
+    may give the cleaned readings if they are at hand."""
     values = values if values is not None else ["activity", *FEATURE_SIGNALS]
-    cleaned = cleaned_samples(spark, tables_dir, ["recording_id", "timestamp", "activity"])
+    if cleaned is None:
+        cleaned = cleaned_samples(spark, tables_dir, ["recording_id", "timestamp", "activity"])
     return W.sliding_windows(cleaned, ["recording_id"], values, WINDOW_SIZE, OVERLAP)
 
 
@@ -110,9 +112,10 @@ def window_tilt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_feature_table(spark: SparkSession, tables_dir: str,
-                         custom: dict[str, FT.CustomFeature] | None = None) -> DataFrame:
+                         custom: dict[str, FT.CustomFeature] | None = None,
+                         cleaned: DataFrame | None = None) -> DataFrame:
     """One row per recording window: keys, 147 features, then the window's activity."""
-    w = W.label_windows(recording_windows(spark, tables_dir))
+    w = W.label_windows(recording_windows(spark, tables_dir, cleaned=cleaned))
     wide = FT.window_features_wide(w, KEYS, ["label"], FEATURE_SIGNALS, WINDOW_SIZE,
                                    SAMPLING_HZ, custom=custom)
     return wide.withColumnRenamed("label", "activity").select(

@@ -11,11 +11,11 @@ file sink records committed batches so a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strider.ml.training import FittedModel, score
 from strider.schema import MOTION_SAMPLE_SCHEMA
 from strider.sources.samples import SampleTable, nan_axes_to_null
 
@@ -38,7 +38,7 @@ def ingest_stream(spark: SparkSession, landing: str, table_path: str, checkpoint
     return writer.start()
 
 
-def score_stream(spark: SparkSession, landing: str, schema, model, labels: list[str],
+def score_stream(spark: SparkSession, landing: str, schema, model: FittedModel,
                  codes: DataFrame, n_features: int, output: str, checkpoint: str,
                  max_files_per_trigger: int = 1, available_now: bool = True
                  ) -> StreamingQuery:
@@ -50,11 +50,7 @@ def score_stream(spark: SparkSession, landing: str, schema, model, labels: list[
     known = F.broadcast(codes.select("activity_id"))
     kept = (stream.join(known, "activity_id", "left_semi")
             .filter(F.size("features") == n_features))
-    scored = model.transform(kept.select("window_row",
-                                         array_to_vector("features").alias("features")))
-    names = F.array(*[F.lit(x) for x in labels])
-    out = scored.select("window_row", names[F.col("prediction").cast("int")].alias("prediction"),
-                        F.array_max(vector_to_array("probability")).alias("confidence"))
+    out = score(model, kept, ["window_row"]).drop("probability")
     writer = (out.writeStream.format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
