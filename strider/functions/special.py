@@ -22,9 +22,3 @@ def digamma(x: Column) -> Column:
     for i in range(6):
         shifted = shifted - 1.0 / (x + float(i))
     return F.when(x >= 6.0, _digamma_asymptotic(x)).otherwise(shifted)
-
-
-def unit_hash(seed: int, *cols: Column) -> Column:
-    """A deterministic pseudo-random number in [0, 1) from ``seed`` and the columns."""
-    h = F.xxhash64(F.lit(seed), *cols)
-    return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)

@@ -125,13 +125,11 @@ def most_confused_pairs(preds: DataFrame, groups: list[str], top: int = 10) -> D
             .select(*groups, "rank", "label", "prediction", "n", "pct"))
 
 
-def class_names(preds: DataFrame) -> list[str]:
-    """Class names in code-point order: the labels and predictions of the table. The
-    class list is metadata, as long as the probability arrays."""
-    rows = (preds.select(F.col("label").alias("c"))
-            .unionByName(preds.select(F.col("prediction").alias("c")))
-            .filter(F.col("c").isNotNull()).distinct().collect())
-    return sorted(r.c for r in rows)
+def _class_scores(classes: list[str]) -> Column:
+    """The probability array, after a check that it holds one value per class."""
+    scores = F.col("probability")
+    return F.when(scores.isNull() | (F.size(scores) == len(classes)), scores).otherwise(
+        F.raise_error(F.lit(f"a probability array doesn't hold {len(classes)} values")))
 
 
 def roc_auc(preds: DataFrame, groups: list[str], classes: list[str]) -> DataFrame:
@@ -144,8 +142,8 @@ def roc_auc(preds: DataFrame, groups: list[str], classes: list[str]) -> DataFram
     in one task.
     """
     names = F.array(*[F.lit(c) for c in classes])
-    scored = preds.select(*groups, "label", F.posexplode("probability").alias("i", "score"))
-    scored = scored.filter(F.col("i") < len(classes)).withColumn("class", names[F.col("i")])
+    scored = preds.select(*groups, "label", F.posexplode(_class_scores(classes)).alias("i", "score"))
+    scored = scored.withColumn("class", names[F.col("i")])
     pos = F.col("label") == F.col("class")
     counts = scored.groupBy(*groups, "class", "score").agg(
         F.count_if(pos).alias("pos"), F.count_if(~pos).alias("neg"))
@@ -177,6 +175,7 @@ def confidence_metrics(preds: DataFrame, groups: list[str], classes: list[str],
     """Per group: mean top probability, share of rows at or above ``threshold`` and the
     accuracy of the arg-max class on those rows (0 when there are none)."""
     names = F.array(*[F.lit(c) for c in classes])
+    preds = preds.withColumn("probability", _class_scores(classes))
     conf = F.array_max("probability")
     top = names[F.array_position("probability", conf) - 1]
     rows = preds.select(*groups, "label", conf.alias("conf"), top.alias("top"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strider.functions.special import digamma, unit_hash
+from strider.functions.special import digamma
 from strider.operators.ordering import index_within, running_total
 
 # Feature families, matched in this order by case-sensitive substring of the feature name;
@@ -78,30 +78,22 @@ def standardize(long: DataFrame, fit_rows: Column) -> DataFrame:
         "row_id", F.col("feature_index").cast("int"), z.alias("z"))
 
 
-def mutual_information(long: DataFrame, k_max: int = 3, seed: int = 42,
-                       noise: float = 1e-10) -> DataFrame:
+def mutual_information(long: DataFrame, k_max: int = 3) -> DataFrame:
     """Mutual information (nats) between each feature and the label, by the
     nearest-neighbour estimator for a continuous feature and a discrete label.
 
     Classes with one row are dropped. For each row with class size n_c, k = min(k_max,
     n_c − 1), r is the distance to its k-th nearest neighbour of the same class, and m the
     number of rows of any class strictly within r, itself included. Then
-    ``mi = max(0, ψ(N) + mean ψ(k) − mean ψ(n_c) − mean ψ(m))``. Values are scaled to unit
-    standard deviation and given tiny deterministic noise to break ties.
+    ``mi = max(0, ψ(N) + mean ψ(k) − mean ψ(n_c) − mean ψ(m))``. A row with k equal
+    values in its class has r = 0 and counts only itself.
     """
     sizes = long.groupBy("feature_index", "label").agg(F.count(F.lit(1)).alias("n_c"))
     rows = long.join(sizes, ["feature_index", "label"]).filter(F.col("n_c") >= 2)
-    scale = rows.groupBy("feature_index").agg(
-        F.stddev_samp("value").alias("sd"), F.count(F.lit(1)).alias("n_all"))
-    rows = rows.join(F.broadcast(scale), "feature_index")
-    xs = F.when(F.col("sd") > 0, F.col("value") / F.col("sd")).otherwise(F.col("value"))
-    rows = rows.withColumn("xs", xs)
-    amp = rows.groupBy("feature_index").agg(F.avg(F.abs("xs")).alias("amp"))
-    u = unit_hash(seed, F.col("row_id"), F.col("feature_index")) * 2.0 - 1.0
-    rows = rows.join(F.broadcast(amp), "feature_index").withColumn(
-        "x", F.col("xs") + F.lit(noise) * F.greatest(F.lit(1.0), F.col("amp")) * u)
-    rows = rows.select("feature_index", "label", "row_id", "x", "n_c", "n_all",
-                       F.least(F.lit(k_max), F.col("n_c") - 1).cast("int").alias("k"))
+    total = rows.groupBy("feature_index").agg(F.count(F.lit(1)).alias("n_all"))
+    rows = rows.join(F.broadcast(total), "feature_index").select(
+        "feature_index", "label", "row_id", F.col("value").alias("x"), "n_c", "n_all",
+        F.least(F.lit(k_max), F.col("n_c") - 1).cast("int").alias("k"))
 
     # Position within (feature, class) by value; the k nearest same-class rows of a row
     # are among the k positions on either side.
@@ -114,17 +106,22 @@ def mutual_information(long: DataFrame, k_max: int = 3, seed: int = 42,
     near = probes.join(pos.select("feature_index", "label", F.col("p").alias("tp"),
                                   F.col("x").alias("xn")), ["feature_index", "label", "tp"])
     radius = (near.groupBy("feature_index", "row_id", "x", "k")
-              .agg(F.sort_array(F.collect_list(F.abs(F.col("xn") - F.col("x")))).alias("d"))
-              .withColumn("r", F.element_at("d", F.col("k"))))
+              .agg(F.sort_array(F.collect_list(F.struct(F.abs(F.col("xn") - F.col("x")).alias("r"),
+                                                        "xn"))).alias("d"))
+              .select("feature_index", "row_id", "x", F.element_at("d", F.col("k")).alias("d"))
+              .select("feature_index", "row_id", "x", "d.r", "d.xn"))
+    # The neighbour's own value bounds its side: x ± r may round past it and count it in.
+    upper = F.when(F.col("xn") > F.col("x"), F.col("xn")).otherwise(F.col("x") + F.col("r"))
+    lower = F.when(F.col("xn") < F.col("x"), F.col("xn")).otherwise(F.col("x") - F.col("r"))
 
     # m: rows of any class with |x' − x| < r, from running counts over values and the two
     # ends of each row's interval. At equal positions an upper end sorts before values
     # (strictly below) and a lower end after them (at or below).
     values = pos.select("feature_index", F.col("x").alias("v"), F.lit(1).alias("kind"),
                         F.lit(1).cast("long").alias("w"), F.col("row_id"))
-    hi = radius.select("feature_index", (F.col("x") + F.col("r")).alias("v"),
+    hi = radius.select("feature_index", upper.alias("v"),
                        F.lit(0).alias("kind"), F.lit(0).cast("long").alias("w"), "row_id")
-    lo = radius.select("feature_index", (F.col("x") - F.col("r")).alias("v"),
+    lo = radius.select("feature_index", lower.alias("v"),
                        F.lit(2).alias("kind"), F.lit(0).cast("long").alias("w"), "row_id")
     events = values.unionByName(hi).unionByName(lo)
     counted = running_total(events, ["feature_index"],

@@ -87,7 +87,7 @@ def feature_family_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_mutual_info(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SEL.mutual_information(benchmark_long(spark, tables_dir), seed=SEED)
+    return SEL.mutual_information(benchmark_long(spark, tables_dir))
 
 
 def select_by_mutual_info(spark: SparkSession, tables_dir: str) -> DataFrame:

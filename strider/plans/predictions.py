@@ -12,6 +12,10 @@ from strider.operators import evaluation as E
 from strider.operators import significance as S
 from strider.sources.tables import read_table
 
+# The activities that a prediction's probabilities stand for, in their order.
+ACTIVITIES = ["cycling", "jogging", "lying", "sitting", "stairs_down", "stairs_up", "standing",
+              "walking"]
+
 GROUPS = ["model", "split"]
 
 
@@ -41,12 +45,12 @@ def most_confused_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     preds = predictions(spark, tables_dir)
-    return E.roc_auc(preds, GROUPS, E.class_names(preds))
+    return E.roc_auc(preds, GROUPS, ACTIVITIES)
 
 
 def confidence_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     preds = predictions(spark, tables_dir)
-    return E.confidence_metrics(preds, GROUPS, E.class_names(preds))
+    return E.confidence_metrics(preds, GROUPS, ACTIVITIES)
 
 
 def prediction_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
