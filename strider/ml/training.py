@@ -2,30 +2,33 @@
 model store.
 
 Every fit of the search is one Spark task, so all candidates and folds of all families run side by
-side. A fit reads at most ``MAX_FIT_ROWS`` labelled rows, drawn by a hash of the row id and
-broadcast once. Scoring runs over all rows where they lie.
+side. A fit reads about ``MAX_FIT_ROWS`` labelled rows at most, drawn evenly from every class and
+fold and broadcast once. Scoring, that of held-out folds included, runs over all rows.
 """
 
 from __future__ import annotations
 
 import json
 import statistics
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from strider.ml import models as M
+from strider.operators.ordering import index_within
 from strider.operators.selection import stratified_folds, stratified_split
-from strider.session import materialize
+from strider.session import discard, materialize
 from strider.sources.stores import StoreError
 
 ROW_ID = "row_id"
 MAX_FIT_ROWS = 2000  # bounds the memory and time of one fit; raise it for more exact models
+BLOCK_ROWS = 2000  # held-out rows that one task scores with all models of their fold
 WHOLE = -1  # in place of a fold: the model fitted on all folds
+FIT_ERRORS = (ValueError, ArithmeticError, np.linalg.LinAlgError)
 
 
 @dataclass
@@ -84,72 +87,127 @@ def prepare(table: DataFrame, row_id: str, label: str, features: str, feature_na
     return TrainingData(materialize(rows, "training-rows"), labels, feature_names)
 
 
-def _run_fits(data: TrainingData, jobs: list[tuple], work: Callable, schema: str,
-              max_rows: int) -> list:
-    """``work(job, x, y, fold)`` for every job, each in its own task; it yields result rows."""
-    spark = data.rows.sparkSession
-    drawn = (data.rows.where("split = 'train'").orderBy(F.xxhash64(ROW_ID), ROW_ID)
-             .limit(max_rows).select("features", "label_index", "fold").toPandas())
-    rows = spark.sparkContext.broadcast((
-        np.array(drawn["features"].tolist(), dtype=float), drawn["label_index"].to_numpy(int),
-        drawn["fold"].to_numpy(int)))
+def _drawn(data: TrainingData, max_rows: int) -> DataFrame:
+    """The rows to fit on: all training rows, or about ``max_rows`` of them with the same share of
+    every class and fold, and at least one row of each."""
+    rows = data.rows.where("split = 'train'")
+    total, groups = rows.count(), ["label_index", "fold"]
+    if total > max_rows:
+        quota = F.greatest(F.lit(1), F.floor(F.count("*") * max_rows / total)).alias("quota")
+        ranked = index_within(rows.select(ROW_ID, *groups, F.xxhash64(ROW_ID).alias("h")), groups,
+                              [F.col("h").asc(), F.col(ROW_ID).asc()], "rank")
+        kept = ranked.join(F.broadcast(rows.groupBy(*groups).agg(quota)), groups).where("rank < quota")
+        rows = rows.join(F.broadcast(kept.select(ROW_ID)), ROW_ID)
+    return rows.orderBy(F.xxhash64(ROW_ID), ROW_ID).select("features", "label_index", "fold")
+
 
+def _fits(spark: SparkSession, jobs: list[tuple], rows: Broadcast, n_classes: int) -> DataFrame:
+    """The model, or the error, of every job ``(family, settings, held fold)``, each fitted in its
+    own task on the rows outside that fold. ``id`` is the job's place in the list."""
     def run(batches):
+        x, y, fold = rows.value
         for batch in batches:
             for i in batch["id"]:
-                yield pd.DataFrame(list(work(jobs[i], *rows.value)), dtype=object)
+                family, settings, held = jobs[i]
+                model = error = None
+                try:
+                    model = M.to_bytes(M.train(family, x[fold != held], y[fold != held], n_classes,
+                                               settings))
+                except FIT_ERRORS as e:
+                    error = f"{type(e).__name__}: {e}"
+                yield pd.DataFrame([(i, held, model, error)], dtype=object)
+
+    return spark.range(0, len(jobs), 1, len(jobs)).mapInPandas(
+        run, "id long, held int, model binary, error string")
+
+
+def _fold_scores(data: TrainingData, jobs: list[tuple], models: DataFrame,
+                 folds: list[int]) -> list[Row]:
+    """Each candidate's accuracy on all training rows of each fold, by the model that hasn't seen
+    the fold, in one pass over the rows. The models' size depends on the grids, not on the data."""
+    spark = data.rows.sparkSession
+    by_fold = {held: spark.sparkContext.broadcast(
+        [(r.id, bytes(r.model)) for r in models.where(F.col("held") == held).collect()])
+        for held in folds}
 
-    return spark.range(0, len(jobs), 1, len(jobs)).mapInPandas(run, schema).collect()
+    def score(batches):
+        for batch in batches:
+            for held, rows in batch.groupby("fold"):
+                x, y = np.array(rows["features"].tolist(), dtype=float), rows["label_index"].to_numpy()
+                found = []
+                for i, model in by_fold[held].value:
+                    (family, settings, _), arrays = jobs[i], M.from_bytes(model)
+                    for c in family.candidates:
+                        if c.settings == settings:
+                            right = error = None
+                            try:
+                                right = int((M.probabilities(family, arrays | _part(c), x)
+                                             .argmax(axis=1) == y).sum())
+                            except FIT_ERRORS as e:
+                                error = f"{type(e).__name__}: {e}"
+                            found.append((family.name, c.params, held, right, len(y), error))
+                yield pd.DataFrame(found, columns=range(6), dtype=object)
+
+    rows = data.rows.where("split = 'train'")
+    blocks = len(folds) * -(-rows.count() // (len(folds) * BLOCK_ROWS))
+    scored = (rows.repartitionByRange(blocks, "fold", F.xxhash64(ROW_ID))
+              .select("features", "label_index", "fold")
+              .mapInPandas(score, "family string, params string, fold int, right long, n long, "
+                                  "error string"))
+    return (scored.groupBy("family", "params", "fold")
+            .agg((F.sum("right") / F.sum("n")).alias("accuracy"), F.min("error").alias("error"))
+            .orderBy("family", "params", "fold").collect())
 
 
 def search(data: TrainingData, families: list[M.Family],
            max_rows: int = MAX_FIT_ROWS) -> list[Result]:
     """Search each family's grid by accuracy on held-out folds, and refit the best candidate (the
     first one on ties). A family that fails keeps its place, with the error."""
-    n_classes = len(data.labels)
+    spark, n_classes = data.rows.sparkSession, len(data.labels)
     folds = [r.fold for r in data.rows.where("split = 'train'").select("fold").distinct()
              .orderBy("fold").collect()]
+    drawn = _drawn(data, max_rows).toPandas()
+    rows = spark.sparkContext.broadcast((
+        np.array(drawn["features"].tolist(), dtype=float), drawn["label_index"].to_numpy(int),
+        drawn["fold"].to_numpy(int)))
     fits = {(f.name, json.dumps(c.settings)): (f, c.settings)
             for f in families for c in f.candidates}
+    jobs = [(*fit, held) for fit in fits.values() for held in folds]
+    results = {f.name: Result(f, []) for f in families}
 
-    def judge(job, x, y, fold):
-        (family, settings), held = job
-        out = fold == held
-        try:
-            model = M.train(family, x[~out], y[~out], n_classes, settings)
-            for c in family.candidates:
-                if c.settings == settings:
-                    found = M.probabilities(family, model | _part(c), x[out]).argmax(axis=1)
-                    yield family.name, c.params, held, float((found == y[out]).mean()), None
-        except (ValueError, ArithmeticError, np.linalg.LinAlgError) as e:
-            yield family.name, None, held, None, f"{type(e).__name__}: {e}"
+    def note(name: str, error: str | None) -> None:
+        results[name].error = results[name].error or error
 
+    models = materialize(_fits(spark, jobs, rows, n_classes), "fold-models")
+    for r in models.where("error is not null").select("id", "error").orderBy("id").collect():
+        note(jobs[r.id][0].name, r.error)
+    usable = [i for i, job in enumerate(jobs) if results[job[0].name].error is None]
     scores: dict[tuple, list[float]] = {}
-    results = {f.name: Result(f, []) for f in families}
-    for r in _run_fits(data, [(fit, held) for fit in fits.values() for held in folds], judge,
-                       "family string, params string, fold int, accuracy double, error string",
-                       max_rows):
+    for r in _fold_scores(data, jobs, models.where(F.col("id").isin(usable)), folds):
         scores.setdefault((r.family, r.params), []).append(r.accuracy)
-        results[r.family].error = results[r.family].error or r.error
-    working = [r for r in results.values() if r.error is None]
-    for r in working:
-        for c in r.family.candidates:
-            found = scores[r.family.name, c.params]
-            r.candidates.append((c.params, statistics.fmean(found), statistics.pstdev(found)))
-        r.best, r.models = max(r.candidates, key=lambda c: c[1]), {}
-
-    def refit(job, x, y, fold):
-        family, c, held = job
-        model = M.train(family, x[fold != held], y[fold != held], n_classes, c.settings)
-        yield family.name, held, M.to_bytes(model | _part(c))
-
-    chosen = [(r.family, next(c for c in r.family.candidates if c.params == r.best[0]))
-              for r in working]
-    jobs = [(family, c, held) for family, c in chosen for held in [WHOLE, *folds]]
-    for r in _run_fits(data, jobs, refit, "family string, fold int, model binary",
-                       max_rows) if jobs else []:
-        results[r.family].models[r.fold] = M.from_bytes(r.model)
-    _measure(data, working)
+        note(r.family, r.error)
+
+    chosen = []
+    for r in results.values():
+        if r.error is None:
+            for c in r.family.candidates:
+                found = scores[r.family.name, c.params]
+                r.candidates.append((c.params, statistics.fmean(found), statistics.pstdev(found)))
+            r.best = max(r.candidates, key=lambda c: c[1])
+            best = next(c for c in r.family.candidates if c.params == r.best[0])
+            ids = [i for i, (f, settings, _) in enumerate(jobs)
+                   if f is r.family and settings == best.settings]
+            r.models = {m.held: M.from_bytes(m.model) | _part(best)
+                        for m in models.where(F.col("id").isin(ids)).collect()}
+            chosen.append((r, best))
+    discard(models)
+    whole = [(r.family, best.settings, WHOLE) for r, best in chosen]
+    for m in _fits(spark, whole, rows, n_classes).collect() if whole else []:
+        r, best = chosen[m.id]
+        r.error = m.error
+        if m.error is None:
+            r.models[WHOLE] = M.from_bytes(m.model) | _part(best)
+    _measure(data, [r for r, _ in chosen if r.error is None])
     return list(results.values())
 
 

@@ -68,6 +68,25 @@ def test_all_families_learn_and_a_failing_one_keeps_its_row(spark, prepared):
             assert len(model.importances) == 4 and model.importances[3] == 0
 
 
+def test_a_bounded_fit_knows_every_class_and_is_scored_on_all_held_out_rows(spark):
+    # Made-up rows: two common activities side by side and a rare one far away.
+    rng = np.random.default_rng(4)
+    rows = [(i, "rare" if i % 60 == 0 else ["low", "high"][i % 2],
+             [float(rng.normal(50.0 if i % 60 == 0 else 2.0 * (i % 2 == 1), 1.0))])
+            for i in range(1200)]
+    table = spark.createDataFrame(rows, "id long, activity string, f array<double>")
+    data = TR.prepare(table, "id", "activity", "f", ["a"])
+    [result] = TR.search(data, [small(M.LOGISTIC)], max_rows=60)
+    found = TR.prediction_table(data, result).where("split = 'cv'").toPandas()
+    right = found["label"] == found["prediction"]
+    per_fold = right.groupby(found["fold"]).mean()
+    assert np.isclose(result.best[1], per_fold.mean(), atol=1e-12)
+    assert np.isclose(result.best[2], per_fold.std(ddof=0), atol=1e-12)
+    assert right[found["label"] == "rare"].all()
+    drawn = TR._drawn(data, 60).toPandas()
+    assert len(drawn.groupby(["label_index", "fold"])) == 15 and len(drawn) <= 60 + 15
+
+
 def test_scoring_without_a_saved_model_is_an_error(spark):
     with pytest.raises(StoreError):
         TR.load_model(spark, tempfile.mkdtemp() + "/missing")
