@@ -56,10 +56,12 @@ def byte_shards(docs: DataFrame, shards: int, overhead: int = 8) -> DataFrame:
                       F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows"),
                       F.sum("bytes").over(everywhere).alias("all_bytes")))
     middle = 2 * (F.col("bytes") + F.col("local_end")) - F.col("size")
+    # Whole-number division: a rounded quotient could reach ``shards`` for a tiny last document.
+    shard = F.call_function("div", middle.cast("decimal(27,0)") * F.lit(shards).cast("decimal(10,0)"),
+                            (2 * F.col("all_bytes")).cast("decimal(20,0)"))
     placed = local.join(F.broadcast(before), "part").select(
         "doc_id", "size", "text_crc32", (F.col("rows") + F.col("local_row")).alias("row"),
-        F.floor(middle.cast("decimal(38,0)") * shards / (2 * F.col("all_bytes")))
-        .cast("int").alias("shard"))
+        shard.cast("int").alias("shard"))
     first = placed.groupBy("shard").agg(F.min("row").alias("first"))  # one row per shard
     return placed.join(F.broadcast(first), "shard").select(
         "doc_id", "size", "text_crc32", "shard", (F.col("row") - F.col("first")).alias("slot"))

@@ -83,6 +83,12 @@ def test_shards_are_contiguous_and_balanced(spark, docs):
     assert Counter((r.doc_id, r.size, r.text_crc32) for r in rows) == texts
 
 
+def test_a_tiny_last_document_stays_in_the_last_shard(spark):
+    rows = [(1, "a" * 3_000_000), (2, "b" * 3_000_000), (3, "c")]
+    found = sharding.byte_shards(spark.createDataFrame(rows, "doc_id long, text string"), 2, overhead=0)
+    assert {r.doc_id: (r.shard, r.slot) for r in found.collect()} == {1: (0, 0), 2: (1, 0), 3: (1, 1)}
+
+
 def groups(rows: list[tuple]) -> Counter:
     sets = []
     for row in rows:
