@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strider.session import materialize
+from strider.session import discard, materialize
+
+_KEY = "_row_key"
 
 
 def _running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -27,28 +29,29 @@ def _running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total, rows = int(ends[-1]), rows + n
 
 
-def byte_shards(docs: DataFrame, shards: int, overhead: int = 8) -> DataFrame:
+def byte_shards(docs: DataFrame, shards: int, overhead: int = 8,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Assign each document to one of ``shards`` contiguous runs of about equal bytes.
 
     A document's size is the UTF-8 length of its text plus ``overhead``; a null text has
     length 0. Documents stand in ascending doc_id order, null ids first, and rows that share
     an id by their text's checksum. A document belongs to the shard in which its middle byte
     lies, so a shard's size is off its target by at most the larger of the documents at its
-    borders. Returns doc_id, size, text_crc32, shard (from 0) and slot (gapless place in
-    the shard). An empty table gives no rows.
+    borders. Returns doc_id, size, text_crc32, shard (from 0), slot (gapless place in the
+    shard) and the document's columns named in ``keep``. An empty table gives no rows.
 
-    Only ids, sizes and checksums are shuffled. One row per partition carries the totals.
+    Only ids, sizes, checksums and ``keep`` are shuffled. One row per partition carries the totals.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     order = ["doc_id", "text_crc32"]
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slim = docs.select(F.col("doc_id").cast("long"),
                        (F.octet_length(text) + F.lit(overhead)).cast("long").alias("size"),
-                       F.crc32(text.cast("binary")).alias("text_crc32"))
+                       F.crc32(text.cast("binary")).alias("text_crc32"), *keep)
+    columns = ", ".join(f"{name} {kind}" for name, kind in slim.dtypes)
     local = materialize(
         slim.repartitionByRange(n, *order).sortWithinPartitions(*order, "size").mapInArrow(
-            _running, "doc_id long, size long, text_crc32 long, part int, local_end long, "
-                      "local_row long"), "shard-sizes")
+            _running, f"{columns}, part int, local_end long, local_row long"), "shard-sizes")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     everywhere = Window.partitionBy()
     before = (local.groupBy("part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
@@ -61,18 +64,22 @@ def byte_shards(docs: DataFrame, shards: int, overhead: int = 8) -> DataFrame:
                             (2 * F.col("all_bytes")).cast("decimal(20,0)"))
     placed = local.join(F.broadcast(before), "part").select(
         "doc_id", "size", "text_crc32", (F.col("rows") + F.col("local_row")).alias("row"),
-        shard.cast("int").alias("shard"))
+        shard.cast("int").alias("shard"), *keep)
     first = placed.groupBy("shard").agg(F.min("row").alias("first"))  # one row per shard
     return placed.join(F.broadcast(first), "shard").select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("row") - F.col("first")).alias("slot"))
+        "doc_id", "size", "text_crc32", "shard", (F.col("row") - F.col("first")).alias("slot"),
+        *keep)
 
 
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:
-    """Write the documents to the new folder ``path``, one subfolder per shard. Documents must
-    have unique ids."""
-    placed = byte_shards(docs, shards).select("doc_id", "shard", "slot")
-    (docs.join(placed, "doc_id").repartition(shards, "shard")
+    """Write the documents to the new folder ``path``, one subfolder per shard. Each row is written
+    once, also those without an id or with a used one: a key of its own, stored with the row,
+    leads it to its place."""
+    keyed = materialize(docs.withColumn(_KEY, F.monotonically_increasing_id()), "keyed-documents")
+    placed = byte_shards(keyed, shards, keep=(_KEY,)).select(_KEY, "shard", "slot")
+    (keyed.join(placed, _KEY).drop(_KEY).repartition(shards, "shard")
      .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
+    discard(keyed)
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,6 +89,14 @@ def test_a_tiny_last_document_stays_in_the_last_shard(spark):
     assert {r.doc_id: (r.shard, r.slot) for r in found.collect()} == {1: (0, 0), 2: (1, 0), 3: (1, 1)}
 
 
+def test_written_shards_hold_every_row_once(spark, docs):
+    path = run_folder(spark, "test-shards")
+    sharding.write_shards(docs, path, 4)
+    written = spark.read.parquet(path)
+    assert Counter(map(tuple, written.select(docs.columns).collect())) == Counter(documents())
+    assert written.select("shard", "slot").distinct().count() == len(documents())
+
+
 def groups(rows: list[tuple]) -> Counter:
     sets = []
     for row in rows:
