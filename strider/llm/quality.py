@@ -24,7 +24,7 @@ RULES = {
     "symbols among all characters": 0.1,
     "capitals among ASCII letters": 0.4,
     "words equal to the one before": 0.2,
-    "words seen before in the text": 0.6,
+    "words seen among the 1,024 before": 0.6,
     "five-word runs seen before in the text": 0.3,
     "words without a letter or digit": 0.2,
 }
@@ -38,6 +38,7 @@ _SHAPES[65:91] = 65
 _SHAPES[48:58] = 48
 _GRAMS = Grams(_SHAPES, b"\n", sizes=(3, 4), bits=14)
 _GAPS = 12
+_BACK = 1 << _GAPS - 2  # looking back further would find ever more repeats in longer texts
 
 
 def _class_share(data: np.ndarray, at: np.ndarray, chosen: bytes) -> np.ndarray:
@@ -47,11 +48,12 @@ def _class_share(data: np.ndarray, at: np.ndarray, chosen: bytes) -> np.ndarray:
 
 
 def _gaps(hashes: np.ndarray) -> np.ndarray:
-    """For each word of a text, how many words back it stood last; 0 if nowhere."""
+    """For each word of a text, how many words back it stood last; 0 if not in the last ``_BACK``."""
     order = np.argsort(hashes, kind="stable")
     same = hashes[order[1:]] == hashes[order[:-1]]
     gap = np.zeros(len(hashes), np.int64)
     gap[order[1:][same]] = (order[1:] - order[:-1])[same]
+    gap[gap > _BACK] = 0
     return gap
 
 
@@ -69,7 +71,7 @@ def _measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if b > a:
             gap = _gaps(hashes[a:b])
             kind = np.where(gap > 0, np.ceil(np.log2(np.maximum(gap, 1))) + 1, 0).astype(int)
-            gaps[k] = np.bincount(np.minimum(kind, _GAPS - 1), minlength=_GAPS) / (b - a)
+            gaps[k] = np.bincount(kind, minlength=_GAPS) / (b - a)
             runs = shingles(hashes[a:b], 5)
             five[k] = 1 - len(np.unique(runs)) / len(runs)
     # Each word has at least one plain word, unless it is all punctuation.

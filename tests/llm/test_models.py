@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from strider.llm import quality, toxicity
 from tests.llm.rows import SCHEMA, documents
 
@@ -33,6 +36,21 @@ def test_toxicity_without_labels_gives_the_known_share(spark):
     assert toxicity.scores(docs, model).where("score > 0.001").count() == 0
 
 
+def test_a_clean_text_is_not_called_bad_for_its_length(spark):
+    # Made-up prose: few words are common and most are rare, as in real texts.
+    draw = random.Random(8)
+    vocabulary = ["".join(draw.choices("abcdefghijklm", k=draw.randint(3, 9))) for _ in range(60_000)]
+    prose = lambda n: " ".join(vocabulary[int(60_000 ** draw.random()) - 1] for _ in range(n))
+    texts = [prose(50_000), *(prose(300) for _ in range(300)),
+             *(" ".join(draw.choices(vocabulary[:12], k=300)) for _ in range(60))]
+    n, measures, _ = quality._measure(pa.array(texts[:2]))
+    votes = quality._votes(n, measures)[:, None] // 3 ** np.arange(len(quality.RULES)) % 3
+    assert not (votes == quality._BAD).any()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in quality.scores(docs, quality.fit(docs)).collect()}
+    assert all((score[k] >= 0.5) == (k <= 300) for k in score)
+
+
 def test_quality_rules_and_scorer_find_each_kind_of_junk(spark):
     draw = random.Random(6)
     word = lambda: "".join(draw.choices("abcdefghijklm", k=draw.randint(2, 8)))
