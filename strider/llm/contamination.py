@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,33 +89,49 @@ class _SuffixArray:
                               < np.searchsorted(self.sorted, highs, "right"))
 
 
-def _prefix(window: np.ndarray, fill: int) -> int:
-    codes = [int(c) for c in _codes(window[:_STEP])] + [fill] * _STEP
-    return codes[0] << 48 | codes[1] << 32 | codes[2] << 16 | codes[3]
-
-
-def _ready(block: tuple) -> tuple:
-    """A block with the least and largest first key that each of its windows can have."""
-    return (*block, *(np.array([_prefix(w, fill) for w in block[2]], np.uint64)
-                      for fill in (0, 65535)))
-
-
-def _blocks(benchmark: DataFrame, window: int, most_words: int):
-    """The benchmark's distinct windows in broadcast blocks of at most about ``most_words``
-    words, whatever the benchmark's size: (item ids, start words, windows)."""
-    spark, block, held = benchmark.sparkSession, ([], [], []), 0
+def _ready(items: list[tuple], window: int) -> tuple:
+    """All windows of some items, given as (id, word hashes): the ids, each window's item, its first
+    word in the item and in the joined hashes, its length, the least and largest first key that it
+    can have, and the joined hashes."""
+    sizes = np.array([len(h) for _, h in items])
+    windows = np.maximum(sizes - window + 1, 1)
+    owner = np.repeat(np.arange(len(items)), windows)
+    start = np.arange(len(owner)) - (np.cumsum(windows) - windows)[owner]
+    at, length = start + (np.cumsum(sizes) - sizes)[owner], np.minimum(sizes, window)[owner]
+    hashes = np.concatenate([h for _, h in items])
+    codes, keys = _codes(hashes), []
+    for fill in (0, 65535):
+        key = np.zeros(len(at), np.uint64)
+        for k in range(_STEP):
+            code = np.where(k < length, codes[np.minimum(at + k, len(codes) - 1)], np.uint64(fill))
+            key = key << np.uint64(16) | code
+        keys.append(key)
+    return [i for i, _ in items], owner, start, at, length, *keys, hashes
+
+
+def _blocks(benchmark: DataFrame, window: int, most_words: int) -> Iterator[Broadcast]:
+    """The benchmark's windows in broadcast blocks of about ``most_words`` words. A block lies in a
+    file once it is broadcast, so only one is in the driver's memory."""
+    spark, block, held = benchmark.sparkSession, [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         hashes, _ = words(*buffer(pa.array([row.text], pa.string())), PUNCTUATION)
-        for k in range(max(len(hashes) - window + 1, min(len(hashes), 1))):
-            block[0].append(row.item_id)
-            block[1].append(k)
-            block[2].append(hashes[k:k + window])
-        held += len(hashes)
+        if len(hashes):
+            block.append((row.item_id, hashes))
+            held += len(hashes)
         if held >= most_words:
-            yield spark.sparkContext.broadcast(_ready(block))
-            block, held = ([], [], []), 0
-    if block[0]:
-        yield spark.sparkContext.broadcast(_ready(block))
+            yield spark.sparkContext.broadcast(_ready(block, window))
+            block, held = [], 0
+    if block:
+        yield spark.sparkContext.broadcast(_ready(block, window))
+
+
+def _in_turn(blocks: list[Broadcast]) -> Iterator[tuple]:
+    """The blocks' contents. Of several blocks each is dropped after its turn and read from its
+    file the next time, so that a worker's memory doesn't grow with the benchmark."""
+    for block in blocks:
+        yield block.value
+        if len(blocks) > 1 and block._path:
+            del block._value
 
 
 def _search(batch: pa.RecordBatch, blocks: list, window: int):
@@ -127,15 +144,15 @@ def _search(batch: pa.RecordBatch, blocks: list, window: int):
         array = _SuffixArray(hashes, first, window)
         owner = np.zeros(len(array.hashes), np.int64)
         owner[np.arange(len(hashes)) + array.shift] = array.shift
-        for block in blocks:
-            items, starts, windows, lows, highs = block.value
+        for ids, item, start, place, length, lows, highs, joined in _in_turn(blocks):
             for k in array.possible(lows, highs):
-                at = array.find(windows[k])
+                n = int(length[k])
+                at = array.find(joined[place[k]:place[k] + n])
                 if len(at):
-                    doc, n = owner[at], len(windows[k])
+                    doc = owner[at]
                     np.add.at(edge, at - doc, 1)
                     np.add.at(edge, at - doc + n, -1)
-                    finds += [(d, items[k], a, starts[k], n) for d, a in
+                    finds += [(d, ids[item[k]], a, int(start[k]), n) for d, a in
                               zip(doc.tolist(), (at - doc - first[doc]).tolist())]
     return first, np.cumsum(edge)[:-1] > 0, finds
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import pickle
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 from tokenizers import Tokenizer
 
 from strider.llm import contamination, neardup, packing, sharding, wavelet
@@ -89,6 +91,16 @@ def test_a_tiny_last_document_stays_in_the_last_shard(spark):
     assert {r.doc_id: (r.shard, r.slot) for r in found.collect()} == {1: (0, 0), 2: (1, 0), 3: (1, 1)}
 
 
+def test_a_worker_keeps_no_more_than_one_block_of_the_benchmark(tmp_path):
+    blocks = []
+    for k in range(3):
+        (tmp_path / str(k)).write_bytes(pickle.dumps(k))
+        blocks.append(Broadcast(path=str(tmp_path / str(k))))  # as a worker gets it
+    for _ in range(2):
+        held = [(k, sum("_value" in vars(b) for b in blocks)) for k in contamination._in_turn(blocks)]
+        assert held == [(0, 1), (1, 1), (2, 1)]
+
+
 def test_written_shards_hold_every_row_once(spark, docs):
     path = run_folder(spark, "test-shards")
     sharding.write_shards(docs, path, 4)
