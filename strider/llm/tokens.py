@@ -8,19 +8,24 @@ hash for whole batches of texts at a time.
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from strider.llm.pieces import PieceBook
 from strider.llm.text import buffer, hashed_pieces
 
-_SLOTS = 1 << 21
+# Spark runs a task on every core; threads of the tokenizer's own would only get in the way.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 #: White space beyond ASCII, and how it begins in UTF-8.
-_WIDE_BLANKS = "\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WIDE_STARTS = ("\x1c", "\x1d", "\x1e", "\x1f", "\x85", "\xa0", "\u1680", "\u205f", "\u3000")
+WIDE_BLANKS = "\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WIDE_STARTS = ("\x1c", "\x1d", "\x1e", "\x1f", "\x85", "\xa0", "\u1680", "\u205f", "\u3000")
 _PROBE = ("Ab", " cd", "\nef", ", gh", " it's", "  x", "...y", " 12")
 
 
@@ -30,66 +35,24 @@ class WordwiseTokenizer:
     def __init__(self, path: str, remember: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.remember = remember
         self.piecewise = self._ids("".join(_PROBE)) == sum(map(self._ids, _PROBE), [])
         self.drops_blanks = not self._ids(" \n ")
         self.folds_case = self._ids("AZ") == self._ids("az")
         # Texts with these are left to the tokenizer as a whole.
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        wide = [] if self.drops_blanks else [f"[{_WIDE_BLANKS}]"]
+        wide = [] if self.drops_blanks else [f"[{WIDE_BLANKS}]"]
         self.odd = re.compile("|".join([*map(re.escape, special), *wide]) or r"(?!)")
-        self.odd_starts = [t.encode() for t in [*special, *(_WIDE_STARTS if wide else ())]]
+        self.odd_starts = [t.encode() for t in [*special, *(WIDE_STARTS if wide else ())]]
         self.odd_starts += [b"\xe2\x80"] if wide else []
-        self._forget()
+        self.book = PieceBook(self._learn, [self.dtype], remember)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
-        self.book: dict[int, int] = {}
-        self.keys, self.places = np.zeros(_SLOTS, np.uint64), np.full(_SLOTS, -1, np.int32)
-        self.pool = np.zeros(1 << 20, self.dtype)
-        self.starts, self.sizes = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int32)
-        self.used = 0
-
-    def _learn(self, hashes: list[int], pieces: list[str]) -> None:
-        count = len(self.book)
-        for h, found in zip(hashes, self.tokenizer.encode_batch_fast(
-                pieces, add_special_tokens=False)):
-            ids = found.ids
-            if self.used + len(ids) > len(self.pool):
-                self.pool = np.concatenate([self.pool, np.zeros(len(self.pool) + len(ids), self.dtype)])
-            if count == len(self.starts):
-                self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-                self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
-            self.pool[self.used:self.used + len(ids)] = ids
-            self.starts[count], self.sizes[count] = self.used, len(ids)
-            self.used += len(ids)
-            self.book[h] = count
-            count += 1
-
-    def _find(self, data: np.ndarray, begin: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """For each piece its number in the book, asking the tokenizer for the new ones."""
-        slot = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
-        place = np.where(self.keys[slot] == hashes, self.places[slot], -1)
-        missed = np.flatnonzero(place < 0)
-        if len(missed):
-            each, first, back = np.unique(hashes[missed], return_index=True, return_inverse=True)
-            names = each.tolist()
-            new = [k for k, h in enumerate(names) if h not in self.book]
-            at = missed[first[new]]
-            for low in range(0, len(new), 4096):  # the tokenizer's answers take much memory
-                some = slice(low, low + 4096)
-                self._learn([names[k] for k in new[some]], [
-                    data[a:b].tobytes().decode("utf-8", "replace")
-                    for a, b in zip(begin[at[some]].tolist(), begin[at[some] + 1].tolist())])
-            known = np.fromiter(map(self.book.__getitem__, names), np.int32, len(names))
-            place[missed] = known[back]
-            slot = (each & np.uint64(_SLOTS - 1)).astype(np.int64)
-            self.keys[slot] = each
-            own = self.keys[slot] == each  # of several pieces for a slot one stays
-            self.places[slot[own]] = known[own]
-        return place
+    def _learn(self, pieces: list[str]) -> list[tuple]:
+        ids = [found.ids for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        return [(np.fromiter(chain.from_iterable(ids), self.dtype, sizes.sum()), sizes)]
 
     def _apart(self, texts: pa.Array, odd: list[int], end_id: int | None):
         """``encode`` with the texts numbered in ``odd`` run through the tokenizer whole."""
@@ -116,13 +79,8 @@ class WordwiseTokenizer:
             odd = [k for k, t in enumerate(texts.to_pylist()) if t and self.odd.search(t)]
         if len(odd):
             return self._apart(texts, odd, end_id)
-        if len(self.book) > self.remember:
-            self._forget()
         begin, hashes = hashed_pieces(data, at, self.folds_case)
-        place = self._find(data, np.append(begin, len(data)), hashes)
-        size = self.sizes[place].astype(np.int64)
-        stop = np.concatenate([[0], np.cumsum(size)])
-        ids = self.pool[np.arange(stop[-1]) + np.repeat(self.starts[place] - stop[:-1], size)]
+        ids, stop = self.book.columns[0].take(self.book.find(data, begin, hashes))
         first = stop[np.searchsorted(begin, at)]
         if end_id is not None:
             ids = np.insert(ids, first[1:], end_id)
