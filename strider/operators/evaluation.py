@@ -261,3 +261,19 @@ def composite_ranking(board: DataFrame) -> DataFrame:
     scored = board.select("model", score.alias("score"))
     order = Window.orderBy(F.desc_nulls_last("score"), "model")
     return scored.select("model", "score", F.row_number().over(order).cast("int").alias("rank"))
+
+
+def ensemble(preds: DataFrame, classes: list[str], tolerance: float = 1e-9) -> DataFrame:
+    """The models' class probabilities averaged score by score: a row for each split, window_key and
+    label, with the number of distinct models, prediction, confidence and the averages as
+    ``probability``. Every row weighs the same; a model that skipped a window takes no part there.
+    Averages within ``tolerance`` of the largest count as equal to it, and the first class wins."""
+    means = F.array(*[F.avg(F.get("probability", F.lit(i))) for i in range(len(classes))])
+    mixed = preds.groupBy("split", "window_key", "label").agg(
+        F.count_distinct("model").cast("int").alias("models"), means.alias("probability"))
+    mixed = mixed.withColumn("top", F.array_max("probability"))
+    first = F.array_position(F.transform("probability", lambda p: p >= F.col("top") - tolerance), F.lit(True))
+    mixed = mixed.withColumn("at", first.cast("int"))
+    return mixed.select("split", "window_key", "label", "models",
+                        F.get(F.array(*map(F.lit, classes)), F.col("at") - 1).alias("prediction"),
+                        F.get("probability", F.col("at") - 1).alias("confidence"), "probability")

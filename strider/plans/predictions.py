@@ -7,9 +7,11 @@ Groups are (model, split); split ``cv`` pools all folds unless a job is about fo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strider.operators import evaluation as E
 from strider.operators import significance as S
+from strider.session import run_folder
 from strider.sources.tables import read_table
 
 # The activities that a prediction's probabilities stand for, in their order.
@@ -81,3 +83,21 @@ def paired_t_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wilcoxon_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     folds = E.fold_accuracies(predictions(spark, tables_dir))
     return S.wilcoxon_test(S.paired_differences(folds))
+
+
+def ensemble_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leaderboard with the averaged models as one more model, ``ensemble``. Each window keeps
+    the fold in which the single models were scored on it."""
+    preds = predictions(spark, tables_dir)
+    folds = preds.groupBy("split", "window_key", "label").agg(F.min("fold").alias("fold"))
+    mixed = E.ensemble(preds, ACTIVITIES).join(folds, ["split", "window_key", "label"])
+    columns = ["model", "split", "fold", "window_key", "label", "prediction", "probability"]
+    return E.model_leaderboard(preds.select(*columns).unionByName(
+        mixed.withColumn("model", F.lit("ensemble")).select(*columns)))
+
+
+def model_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All models' averaged predictions. Where the average ranks among the single models is written
+    to a leaderboard table below the shared folder."""
+    ensemble_leaderboard(spark, tables_dir).write.parquet(run_folder(spark, "ensemble-leaderboard"))
+    return E.ensemble(predictions(spark, tables_dir), ACTIVITIES).drop("probability")

@@ -13,6 +13,7 @@ from strider.functions import arrays as A
 from strider.operators import features as FT
 from strider.operators import profile as P
 from strider.operators import windows as W
+from strider.operators.resample import resample
 from strider.plans.samples import cleaned_samples
 from strider.schema import FEATURE_SIGNALS
 from strider.session import run_folder
@@ -53,6 +54,11 @@ def window_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return w.select(*KEYS, "label", "top_count", "purity")
 
 
+def resample_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recording's cleaned readings at 25 Hz, whatever rate its device had."""
+    return resample(cleaned_samples(spark, tables_dir, ["recording_id", "timestamp", "activity"]), SAMPLING_HZ)
+
+
 def _signal_family(features: list[str]):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         w = recording_windows(spark, tables_dir, FEATURE_SIGNALS)
