@@ -155,7 +155,7 @@ def _verify(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int,
     wanted = materialize(nodes.join(ends, "node").select("node", "row"), "wanted")
     # A fixed-size filter keeps most other texts out of the shuffle; the join is exact.
     maybe = docs.sparkSession.sparkContext.broadcast(
-        np.packbits(tally.total(tally.of_hashes(wanted, "row")) > 0))
+        tally.total(tally.of_hashes(wanted, "row"), lambda counts: np.packbits(counts > 0)))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(maybe.value).view(bool)
@@ -188,11 +188,13 @@ def _groups(docs: DataFrame, words_each: int, percent: int, frequent: int) -> Da
     nodes = sets.where("node is not null").groupBy("node").agg(
         F.min("row").alias("row"), F.first("n_shingles").alias("n"))
 
-    counts = tally.total(described.where("slice is not null"))
-    usual = counts.mean()
-    above = np.maximum(counts - usual, 0) / (4 * np.sqrt(usual) + 4)
-    classes = spark.sparkContext.broadcast(
-        np.minimum(np.ceil(np.log2(np.maximum(above, 1))), 15).astype(np.uint8))
+    usual = (sets.agg(F.sum("n_shingles")).first()[0] or 0) / tally.SIZE
+
+    def rarity(counts: np.ndarray) -> np.ndarray:
+        above = np.maximum(counts - usual, 0) / (4 * np.sqrt(usual) + 4)
+        return np.minimum(np.ceil(np.log2(np.maximum(above, 1))), 15).astype(np.uint8)
+
+    classes = spark.sparkContext.broadcast(tally.total(described.where("slice is not null"), rarity))
     index = materialize(
         docs.mapInArrow(_prefixes(words_each, percent, classes), "token long, node long")
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "token")

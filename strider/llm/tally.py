@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +36,9 @@ def of_hashes(df: DataFrame, column: str) -> DataFrame:
     return df.select(column).mapInArrow(run, SCHEMA)
 
 
-def total(parts: DataFrame) -> np.ndarray:
-    """The sum of all tasks' counts: ``SIZE`` numbers, whatever the input."""
+def total(parts: DataFrame, reduce: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """What ``reduce`` makes of the sums of all tasks' counts. It gets them slice by slice, in the
+    tasks, so that the driver holds only its results; a byte or a bit for each count will do."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -47,12 +48,12 @@ def total(parts: DataFrame) -> np.ndarray:
                 sums[k] = sums[k] + got if k in sums else got
         for k, c in sums.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array([k], pa.int32()), pa.array([c.tobytes()], pa.binary())],
+                [pa.array([k], pa.int32()), pa.array([reduce(c).tobytes()], pa.binary())],
                 names=["slice", "counts"])
 
-    out = np.zeros(SIZE, np.int64)
+    none = reduce(np.zeros(SIZE // _PARTS, np.int64))
+    out = [none] * _PARTS
     added = parts.select("slice", "counts").repartition(_PARTS, "slice").mapInArrow(run, SCHEMA)
     for r in added.collect():
-        width = SIZE // _PARTS
-        out[r.slice * width:(r.slice + 1) * width] += np.frombuffer(r.counts, np.int64)
-    return out
+        out[r.slice] = np.frombuffer(r.counts, none.dtype)
+    return np.concatenate(out)
