@@ -66,11 +66,12 @@ class Result:
 
 def prepare(table: DataFrame, row_id: str, label: str, features: str, feature_names: list[str],
             user: str | None = None, test_share: float = 0.2, n_folds: int = 5,
-            seed: int = M.SEED, split: DataFrame | None = None) -> TrainingData:
+            seed: int = M.SEED, split: DataFrame | None = None,
+            folds: DataFrame | None = None) -> TrainingData:
     """Label-index, split and fold a feature table with an array column of features.
 
-    ``split`` may give an explicit ``(row_id, split)`` assignment instead of the seeded
-    stratified one.
+    ``split`` and ``folds`` may give explicit ``(row_id, split)`` and ``(row_id, fold)``
+    assignments instead of the seeded stratified ones.
     """
     base = table.select(F.col(row_id).alias(ROW_ID), F.col(label).alias("label"),
                         F.col(features).alias("features"),
@@ -78,8 +79,9 @@ def prepare(table: DataFrame, row_id: str, label: str, features: str, feature_na
     labels = sorted(r.label for r in base.select("label").distinct().collect())
     if split is None:
         split = stratified_split(base, "label", ROW_ID, test_share, seed).select(ROW_ID, "split")
-    folds = stratified_folds(base.join(split, ROW_ID).filter(F.col("split") == "train"),
-                             "label", ROW_ID, n_folds, seed).select(ROW_ID, "fold")
+    if folds is None:
+        folds = stratified_folds(base.join(split, ROW_ID).filter(F.col("split") == "train"),
+                                 "label", ROW_ID, n_folds, seed).select(ROW_ID, "fold")
     index = F.array_position(F.array(*map(F.lit, labels)), F.col("label")) - 1
     rows = (base.join(split, ROW_ID).join(folds, ROW_ID, "left")
             .select(ROW_ID, "label", index.cast("int").alias("label_index"), "features", "split",
@@ -101,6 +103,13 @@ def _drawn(data: TrainingData, max_rows: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(ROW_ID), ROW_ID).select("features", "label_index", "fold")
 
 
+def _sent(data: TrainingData, max_rows: int) -> Broadcast:
+    drawn = _drawn(data, max_rows).toPandas()
+    return data.rows.sparkSession.sparkContext.broadcast((
+        np.array(drawn["features"].tolist(), dtype=float), drawn["label_index"].to_numpy(int),
+        drawn["fold"].to_numpy(int)))
+
+
 def _fits(spark: SparkSession, jobs: list[tuple], rows: Broadcast, n_classes: int) -> DataFrame:
     """The model, or the error, of every job ``(family, settings, held fold)``, each fitted in its
     own task on the rows outside that fold. ``id`` is the job's place in the list."""
@@ -166,10 +175,7 @@ def search(data: TrainingData, families: list[M.Family],
     spark, n_classes = data.rows.sparkSession, len(data.labels)
     folds = [r.fold for r in data.rows.where("split = 'train'").select("fold").distinct()
              .orderBy("fold").collect()]
-    drawn = _drawn(data, max_rows).toPandas()
-    rows = spark.sparkContext.broadcast((
-        np.array(drawn["features"].tolist(), dtype=float), drawn["label_index"].to_numpy(int),
-        drawn["fold"].to_numpy(int)))
+    rows = _sent(data, max_rows)
     fits = {(f.name, json.dumps(c.settings)): (f, c.settings)
             for f in families for c in f.candidates}
     jobs = [(*fit, held) for fit in fits.values() for held in folds]
@@ -211,6 +217,19 @@ def search(data: TrainingData, families: list[M.Family],
     return list(results.values())
 
 
+def fit_whole(data: TrainingData, family: M.Family, max_rows: int = MAX_FIT_ROWS) -> FittedModel:
+    """The family's only candidate fitted on all training rows, without a search."""
+    [best] = family.candidates
+    [found] = _fits(data.rows.sparkSession, [(family, best.settings, WHOLE)], _sent(data, max_rows),
+                    len(data.labels)).collect()
+    if found.error:
+        raise ValueError(found.error)
+    model = M.from_bytes(found.model) | _part(best)
+    shares = M.importances(model)
+    return FittedModel(family.name, best.params, data.labels, data.feature_names,
+                       None if shares is None else shares.tolist(), {}, model)
+
+
 def _part(candidate: M.Candidate) -> M.Model:
     return {k: np.array(v) for k, v in candidate.part.items()}
 

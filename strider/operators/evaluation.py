@@ -232,6 +232,12 @@ def fold_stability(preds: DataFrame) -> DataFrame:
                     "test_accuracy"))
 
 
+def verdict(accuracy: Column) -> Column:
+    """An accuracy in plain words."""
+    return (F.when(accuracy < 0.70, F.lit("low")).when(accuracy < 0.85, F.lit("moderate"))
+            .when(accuracy.isNotNull(), F.lit("good")))
+
+
 def model_leaderboard(preds: DataFrame) -> DataFrame:
     """Per model: test accuracy and weighted metrics, mean and population spread of fold
     accuracy (0 without folds), rank by test accuracy and a plain verdict."""
@@ -245,13 +251,10 @@ def model_leaderboard(preds: DataFrame) -> DataFrame:
              .withColumns({"cv_mean": F.coalesce("cv_mean", F.lit(0.0)),
                            "cv_std": F.coalesce("cv_std", F.lit(0.0))}))
     order = Window.orderBy(F.desc_nulls_last("test_accuracy"), "model")
-    acc = F.col("test_accuracy")
-    verdict = (F.when(acc.isNull(), F.lit(None)).when(acc < 0.70, F.lit("low"))
-               .when(acc < 0.85, F.lit("moderate")).otherwise(F.lit("good")))
     return board.select("model", "test_accuracy", "weighted_precision", "weighted_recall",
                         "weighted_f1", "cv_mean", "cv_std",
                         F.row_number().over(order).cast("int").alias("rank"),
-                        verdict.cast("string").alias("verdict"))
+                        verdict(F.col("test_accuracy")).alias("verdict"))
 
 
 def composite_ranking(board: DataFrame) -> DataFrame:
