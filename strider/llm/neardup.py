@@ -25,6 +25,8 @@ from strider.llm.components import components
 from strider.llm.text import BLANKS, buffer, mix, shingles, slices, words
 from strider.session import discard, materialize
 
+#: A token that more groups than this hold is crowded; as many of a node's crowded ones are compared.
+_CROWD = 64
 _SETS = "doc_id long, row long, node long, n_shingles long, " + tally.SCHEMA
 
 
@@ -226,26 +228,36 @@ def _groups(docs: DataFrame, words_each: int, percent: int, frequent: int) -> Da
         "grouped-index")
     open_entries = materialize(_promising(_promising(entries, percent), percent), "open-index")
     often = F.col("groups") > frequent
-    held = open_entries.where(often).groupBy("node").agg(
-        F.array_sort(F.collect_list("token")).alias("t"), F.count("*").alias("n_frequent"))
+    crowded = (F.col("groups") > _CROWD) & ~often
+    held = open_entries.groupBy("node").agg(
+        F.array_sort(F.collect_list(F.when(often, F.col("token")))).alias("t"), F.count_if(often).alias("n_frequent"),
+        F.slice(F.array_sort(F.collect_list(F.when(crowded, F.col("token")))), 1, _CROWD).alias("near"),
+        F.count_if(crowded).alias("n_crowded"), F.count_if(~often & ~crowded).alias("n_rare"))
     named = ["node", "n", "component", "n_frequent"]
-    entries_of = (open_entries.join(held, "node", "left")
-                  .withColumn("n_frequent", F.coalesce("n_frequent", F.lit(0))))
-    single = entries_of.where(~often).select("token", *named, F.lit(1).alias("alone"))
+    entries_of = open_entries.join(held, "node")
+    single = entries_of.where(~often).select(
+        "token", *named, F.lit(1).alias("alone"), F.when(crowded, F.struct("near", "n_crowded", "n_rare")).alias("crowd"))
     pairwise = (entries_of.where(often)
                 .select(*named, F.col("token").alias("x"),
                         F.explode(F.filter("t", lambda y: y > F.col("token"))).alias("y"))
                 .select(F.xxhash64("x", "y").alias("token"), *named, F.lit(0).alias("alone")))
-    meet = single.unionByName(pairwise)
-    other = meet.select("token", *[F.col(c).alias(f"{c}_b") for c in named])
-    rest = (meet.join(other, "token")
-            .where((F.col("component") < F.col("component_b"))
-                   & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")))
+    meet = single.unionByName(pairwise, allowMissingColumns=True)
+    other = meet.select("token", *[F.col(c).alias(f"{c}_b") for c in [*named, "crowd"]])
+    # Nodes that share many crowded tokens would meet at each. They meet at the first one only, which
+    # counts for all that they can share.
+    common = F.array_intersect("crowd.near", "crowd_b.near")
+    beyond = F.least(*[F.col(f"{c}.n_crowded") - F.size(f"{c}.near") for c in ("crowd", "crowd_b")])
+    shared = F.size(common) + beyond
+    least = _least_shared(F.col("n"), F.col("n_b"), percent)
+    once = F.col("crowd").isNull() | (
+        (F.coalesce(F.array_min(common), F.col("token_a")) >= F.col("token_a"))
+        & (shared + F.least("crowd.n_rare", "crowd_b.n_rare") + F.least("n_frequent", "n_frequent_b") >= least))
+    rest = (meet.withColumnRenamed("token", "token_a").join(other, (F.col("token_a") == F.col("token")) & (F.col("component") < F.col("component_b"))
+                      & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")) & once)
             .groupBy(F.col("node").alias("a"), F.col("node_b").alias("b"))
-            .agg(F.sum("alone").alias("alone"), *[F.first(c).alias(c) for c in
-                                                  ("n", "n_b", "n_frequent", "n_frequent_b")])
-            .where(F.col("alone") + F.least("n_frequent", "n_frequent_b")
-                   >= _least_shared(F.col("n"), F.col("n_b"), percent))
+            .agg(F.sum(F.when(F.col("crowd").isNull(), F.col("alone")).otherwise(shared)).alias("alone"),
+                 *[F.first(c).alias(c) for c in ("n", "n_b", "n_frequent", "n_frequent_b")])
+            .where(F.col("alone") + F.least("n_frequent", "n_frequent_b") >= least)
             .select("a", "b"))
     more = _verify(docs, nodes, materialize(rest, "open-pairs"), words_each, percent)
     groups = components(links.unionByName(more))

@@ -124,8 +124,9 @@ def groups(rows: list[tuple]) -> Counter:
     return Counter((r[0], len(s), least[g]) for r, s, g in zip(rows, sets, group))
 
 
-@pytest.mark.parametrize("frequent", [1, 1000])  # with and without pairs of shingles
-def test_near_duplicates_equal_all_pairs(docs, frequent):
+@pytest.mark.parametrize("frequent, crowd", [(1, 64), (1000, 64), (1000, 1)])  # pairs of shingles, single, crowded
+def test_near_duplicates_equal_all_pairs(docs, frequent, crowd, monkeypatch):
+    monkeypatch.setattr(neardup, "_CROWD", crowd)
     found = neardup.near_duplicates(docs, frequent=frequent).collect()
     assert Counter(map(tuple, found)) == groups(documents())
 
