@@ -49,12 +49,13 @@ def student_t_two_sided_p(t: Column, dof: Column) -> Column:
 def paired_differences(scores: DataFrame, model: str = "model", unit: str = "fold",
                        score: str = "accuracy", min_pairs: int = 3) -> DataFrame:
     """``d = score(model_a) − score(model_b)`` per shared unit, for model pairs with
-    ``model_a < model_b`` that share at least ``min_pairs`` units."""
+    ``model_a < model_b`` that share at least ``min_pairs`` units. Differences are rounded to 12
+    decimals, so that equal ones are equal: 0.9 − 0.8 isn't quite 0.8 − 0.7 in binary."""
     a = scores.select(F.col(model).alias("model_a"), unit, F.col(score).alias("sa"))
     b = scores.select(F.col(model).alias("model_b"), unit, F.col(score).alias("sb"))
     pairs = a.join(b, unit).filter(F.col("model_a") < F.col("model_b"))
     n = F.count(F.lit(1)).over(Window.partitionBy("model_a", "model_b"))
-    return (pairs.select("model_a", "model_b", unit, (F.col("sa") - F.col("sb")).alias("d"))
+    return (pairs.select("model_a", "model_b", unit, F.round(F.col("sa") - F.col("sb"), 12).alias("d"))
             .withColumn("n", n).filter(F.col("n") >= min_pairs).drop("n"))
 
 

@@ -91,16 +91,12 @@ def window_bounds(windows: DataFrame) -> dict[str, Column]:
 
 def majority_label(labels: Column) -> tuple[Column, Column]:
     """Most frequent value of an ordered label array and its count; ties go to the value
-    whose first occurrence comes first. Labels compare exactly; NULL matches NULL."""
-    n = F.size(labels)
-    counts = F.transform(labels, lambda l: F.size(F.filter(labels, lambda m: m.eqNullSafe(l))))
-    best = F.aggregate(
-        F.sequence(F.lit(0), n - 1),
-        F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("c")),
-        lambda acc, i: F.when(counts[i] > acc["c"], F.struct(i.alias("i"), counts[i].alias("c")))
-        .otherwise(acc),
-    )
-    return labels[best["i"]], best["c"]
+    whose first occurrence comes first. Labels compare exactly; NULL matches NULL. Each distinct
+    label is counted once."""
+    best = F.array_max(F.transform(F.array_distinct(labels), lambda label, i: F.struct(
+        F.size(F.filter(labels, lambda m: m.eqNullSafe(label))).alias("c"), (-i).alias("earlier"),
+        label.alias("label"))))
+    return best["label"], best["c"]
 
 
 def label_windows(windows: DataFrame, label: str = "activity") -> DataFrame:

@@ -95,3 +95,11 @@ def test_student_t_against_numeric_integration(spark):
         xs = np.linspace(0, r.t, 20001)
         dens = c * (1 + xs ** 2 / r.n) ** (-(r.n + 1) / 2)
         assert r.p == pytest.approx(1 - 2 * np.trapezoid(dens, xs), abs=1e-6)
+
+
+def test_equal_differences_count_as_equal(spark):
+    scores = [(m, f, s) for m, row in {"a": [0.9, 0.8, 0.7], "b": [0.8, 0.7, 0.6]}.items() for f, s in enumerate(row)]
+    diffs = paired_differences(spark.createDataFrame(scores, "model string, fold int, accuracy double"))
+    t, w = paired_t_test(diffs).first(), wilcoxon_test(diffs).first()
+    assert (t.t, t.p_value, t.significant) == (None, None, False)
+    assert (w.n_nonzero, w.statistic) == (3, 0.0) and 0.05 < w.p_value < 0.25
