@@ -45,7 +45,7 @@ class PieceBook:
     def __init__(self, learn: Callable[[list[str]], list[tuple]], dtypes: list, remember: int):
         self.learn, self.remember = learn, remember
         self.columns = [Ragged(d) for d in dtypes]
-        self.book: dict[int, int] = {}
+        self.names, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # by hash, ascending
         self.keys, self.places = np.zeros(_SLOTS, np.uint64), np.full(_SLOTS, -1, np.int32)
         self.uses = np.zeros(0, np.int64)
 
@@ -53,22 +53,28 @@ class PieceBook:
         kept = np.sort(np.argpartition(self.uses, len(self.uses) // 2)[len(self.uses) // 2:])
         for column in self.columns:
             column.keep(kept)
-        names = np.fromiter(self.book, np.uint64, len(self.book))[kept]  # in order of places
-        self.book = dict(zip(names.tolist(), range(len(names))))
+        row = np.full(len(self.uses), -1, np.int32)
+        row[kept] = np.arange(len(kept))
+        self.rows = row[self.rows]
+        self.names, self.rows = self.names[self.rows >= 0], self.rows[self.rows >= 0]
         self.keys[:], self.places[:] = 0, -1
         self.uses = self.uses[kept] // 2
 
     def find(self, data: np.ndarray, begin: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The row of each piece in the columns, learning the new ones."""
-        if len(self.book) > self.remember:
+        if len(self.names) > self.remember:
             self._forget()
         slot = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
         place = np.where(self.keys[slot] == hashes, self.places[slot], -1)
         missed = np.flatnonzero(place < 0)
         if len(missed):
             each, first, back = np.unique(hashes[missed], return_index=True, return_inverse=True)
-            names = each.tolist()
-            new = [k for k, h in enumerate(names) if h not in self.book]
+            place_in = np.searchsorted(self.names, each)
+            held = np.append(self.names, np.uint64(0))[place_in] == each
+            held &= place_in < len(self.names)
+            new, known = np.flatnonzero(~held), np.zeros(len(each), np.int32)
+            known[held] = self.rows[place_in[held]]
+            known[new] = len(self.names) + np.arange(len(new))
             at = missed[first[new]]
             low, high = begin[at].tolist(), np.append(begin, len(data))[at + 1].tolist()
             for k in range(0, len(new), 4096):  # what a tokenizer returns takes much memory
@@ -76,14 +82,14 @@ class PieceBook:
                                     for a, b in zip(low[k:k + 4096], high[k:k + 4096])])
                 for column, (values, sizes) in zip(self.columns, found):
                     column.add(values, sizes)
-            self.book.update(zip([names[k] for k in new], range(len(self.book), len(self.book) + len(new))))
-            known = np.fromiter(map(self.book.__getitem__, names), np.int32, len(names))
+            self.names = np.insert(self.names, place_in[new], each[new])
+            self.rows = np.insert(self.rows, place_in[new], known[new])
             place[missed] = known[back]
             slot = (each & np.uint64(_SLOTS - 1)).astype(np.int64)
             self.keys[slot] = each
             own = self.keys[slot] == each  # of several pieces for a slot one stays
             self.places[slot[own]] = known[own]
-        uses = np.bincount(place, minlength=len(self.book))
+        uses = np.bincount(place, minlength=len(self.names))
         uses[:len(self.uses)] += self.uses
         self.uses = uses
         return place
