@@ -1,9 +1,10 @@
 """Text quality without labels: overlapping rules vote, expectation-maximisation finds how far
 each can be trusted, and a hashed linear scorer learns from the result.
 
-Every rule looks for one kind of bad text. It says bad, good, or nothing where a text is too
-short for it. The model holds, for good and for bad texts, how often each rule says what. It
-is fitted to the counts of all vote patterns over all documents.
+Every rule says bad, good, or nothing where a text is too short for it. There are several kinds
+of bad text, and at least two rules see each of them. The model holds, for good texts and for
+each kind of bad ones, how often each rule says what. It is fitted to the counts of all vote
+patterns over all documents.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from strider.llm.text import BLANKS, PUNCTUATION, buffer, shingles, slices, word
 
 #: What each rule measures, and from which share on it calls a text bad.
 RULES = {
-    "symbols among all characters": 0.1,
+    "symbols among all characters": 0.05,
+    "doubled punctuation marks per word": 0.3,
     "capitals among ASCII letters": 0.4,
     "words equal to the one before": 0.2,
     "words seen among the 1,024 before": 0.6,
-    "five-word runs seen before in the text": 0.3,
+    "word pairs seen among the 1,024 before": 0.4,
+    "five-word runs seen before in the text": 0.4,
     "words without a letter or digit": 0.2,
 }
 _MIN_WORDS = 10
@@ -36,6 +39,7 @@ _SHAPES = np.arange(256)
 _SHAPES[list(range(97, 123)) + list(range(128, 256))] = 97
 _SHAPES[65:91] = 65
 _SHAPES[48:58] = 48
+_MARKS = np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
 _GRAMS = Grams(_SHAPES, b"\n", sizes=(3, 4), bits=14)
 _GAPS = 12
 _BACK = 1 << _GAPS - 2  # looking back further would find ever more repeats in longer texts
@@ -57,27 +61,41 @@ def _gaps(hashes: np.ndarray) -> np.ndarray:
     return gap
 
 
-def _measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per text its word count, the measures of ``RULES``, and the share of its words by how
-    far back each was seen last (none, 1, 2, up to 4, up to 8, ...)."""
+def _repeats(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Per text the share of its words by how far back each was seen last (none, 1, 2, up to
+    4, up to 8, ...)."""
+    out = np.zeros((len(first) - 1, _GAPS))
+    for k, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
+        if b > a:
+            gap = _gaps(hashes[a:b])
+            kind = np.where(gap > 0, np.ceil(np.log2(np.maximum(gap, 1))) + 1, 0).astype(int)
+            out[k] = np.bincount(kind, minlength=_GAPS) / (b - a)
+    return out
+
+
+def _measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Per text its word count and the measures of ``RULES``."""
     data, at = buffer(texts)
     hashes, first = words(data, at, BLANKS)
     _, plain = words(data, at, PUNCTUATION)
     n = np.diff(first)
     small, large = (_class_share(data, at, bytes(range(k, k + 26))) for k in (97, 65))
     symbols = _class_share(data, at, b"#$%&*+<=>@[\\]^_`{|}~!")
-    gaps, five = np.zeros((len(n), _GAPS)), np.zeros(len(n))
+    mark = np.zeros(len(data) + 1, np.int64)
+    mark[2:] = (data[1:] == data[:-1]) & _MARKS[data[1:]]
+    mark[at[:-1][np.diff(at) > 0] + 1] = 0  # a text's first character doubles none
+    doubled = np.diff(np.cumsum(mark)[at])
+    gaps, pairs, five = _repeats(hashes, first), np.zeros(len(n)), np.zeros(len(n))
     for k, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
         if b > a:
-            gap = _gaps(hashes[a:b])
-            kind = np.where(gap > 0, np.ceil(np.log2(np.maximum(gap, 1))) + 1, 0).astype(int)
-            gaps[k] = np.bincount(kind, minlength=_GAPS) / (b - a)
+            pairs[k] = np.mean(_gaps(shingles(hashes[a:b], 2)) > 0)
             runs = shingles(hashes[a:b], 5)
             five[k] = 1 - len(np.unique(runs)) / len(runs)
     # Each word has at least one plain word, unless it is all punctuation.
-    bare = np.maximum(n - np.diff(plain), 0) / np.maximum(n, 1)
-    return n, np.stack([symbols / np.maximum(np.diff(at), 1), large / np.maximum(small + large, 1),
-                        gaps[:, 1], 1 - gaps[:, 0], five, bare], 1), gaps
+    bare = np.maximum(n - np.diff(plain), 0)
+    return n, np.stack([symbols / np.maximum(np.diff(at), 1), doubled / np.maximum(n, 1),
+                        large / np.maximum(small + large, 1), gaps[:, 1], 1 - gaps[:, 0], pairs, five,
+                        bare / np.maximum(n, 1)], 1)
 
 
 def _votes(n: np.ndarray, measures: np.ndarray) -> np.ndarray:
@@ -88,28 +106,29 @@ def _votes(n: np.ndarray, measures: np.ndarray) -> np.ndarray:
     return vote @ 3 ** np.arange(len(limits))
 
 
-def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100,
-              most_false: float = 0.0005) -> np.ndarray:
+def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Expectation-maximisation over vote patterns and their counts: for each pattern the
     probability that such a text is bad. A text on which no rule speaks takes the overall
     share.
 
-    There are several kinds of bad text and each rule sees few of them, so most votes on a bad
-    text say good. ``most_false``, the largest share of good texts that a rule may call bad,
-    keeps the smaller kinds from passing for good texts."""
+    A mixture of good texts and one kind of bad texts for each rule. At first a text is bad if
+    two rules say so, and then belongs to their kinds. What a rule says alone is settled by the
+    estimates: it counts if the rule rarely speaks against texts that are otherwise good, and
+    doesn't if it often does."""
     votes = patterns[:, None] // 3 ** np.arange(len(RULES)) % 3
-    spoken = votes != _SILENT
-    bad = np.where((votes == _BAD).any(1), 0.9, 0.05)  # rules mostly find what they look for
+    says_bad, spoken = votes == _BAD, votes != _SILENT
+    agree = says_bad.sum(1)
+    belief = np.where((agree >= 2)[:, None], says_bad / np.maximum(agree, 1)[:, None], 0)
+    belief = np.column_stack([agree < 2, belief])  # good, then the kinds
+    expected = np.vstack([np.full(len(RULES), 0.01), np.where(np.eye(len(RULES)), 0.99, 0.01)])
     for _ in range(rounds):
-        logs = []
-        for belief, most in ((1 - bad, most_false), (bad, 1.0)):
-            weight = (counts * belief)[:, None]
-            says_bad = ((weight * (votes == _BAD)).sum(0) + 0.01) / ((weight * spoken).sum(0) + 1)
-            says_bad = np.minimum(says_bad, most)
-            logs.append(np.log((counts * belief).sum() + 1)
-                        + (np.where(votes == _BAD, np.log(says_bad), np.log1p(-says_bad)) * spoken).sum(1))
-        bad = logistic(logs[1] - logs[0])
-    return bad
+        weight = counts[:, None] * belief
+        rate = (weight.T @ says_bad + expected) / (weight.T @ spoken + 1)
+        logs = (np.log(np.maximum(weight.sum(0), 1e-9)) + says_bad @ np.log(rate).T
+                + (spoken & ~says_bad) @ np.log1p(-rate).T)
+        belief = np.exp(logs - logs.max(1, keepdims=True))
+        belief /= belief.sum(1, keepdims=True)
+    return 1 - belief[:, 0]
 
 
 @dataclass
@@ -122,19 +141,19 @@ class QualityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is good, 0 to 1."""
-        _, _, gaps = _measure(texts)
+        gaps = _repeats(*words(*buffer(texts), BLANKS))
         return logistic(-(_GRAMS.means(texts, self.grams) + gaps @ self.gaps + self.bias))
 
 
-def train(texts: list[str], bad: np.ndarray, weight: np.ndarray, rounds: int = 30,
+def train(bags: Bags, gaps: np.ndarray, bad: np.ndarray, weight: np.ndarray, rounds: int = 30,
           seed: int = 7) -> QualityModel:
-    """Logistic regression on hashed features, towards the probabilities ``bad``."""
+    """Logistic regression on the texts' n-gram bags and word repetitions, towards the
+    probabilities ``bad``."""
     draw, scale = np.random.default_rng(seed), 10.0
-    bags, gaps = Bags([_GRAMS.bag(t) for t in texts]), _measure(pa.array(texts, pa.string()))[2]
     grams = Adam(np.zeros(_GRAMS.buckets), 0.02)
     repeats, bias = Adam(np.zeros(_GAPS), 0.02), Adam(np.zeros(1), 0.02)
     for _ in range(rounds):
-        for rows in np.array_split(draw.permutation(len(texts)), -(-len(texts) // 100)):
+        for rows in np.array_split(draw.permutation(len(bad)), -(-len(bad) // 100)):
             place, bucket, part = bags.take(rows)
             out = scale * (np.bincount(place, grams.value[bucket] * part, len(rows))
                            + gaps[rows] @ repeats.value) + bias.value
@@ -145,13 +164,25 @@ def train(texts: list[str], bad: np.ndarray, weight: np.ndarray, rounds: int = 3
     return QualityModel(scale * grams.value, scale * repeats.value, float(bias.value[0]))
 
 
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        bags = [_GRAMS.bag(t.as_py()) for t in batch.column("text")]
+        gaps = _repeats(*words(*buffer(batch.column("text")), BLANKS))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([b for b, _ in bags], pa.list_(pa.int32())),
+             pa.array([s for _, s in bags], pa.list_(pa.float32())),
+             pa.array(list(gaps), pa.list_(pa.float64())), batch.column("bad")],
+            names=["bucket", "share", "gaps", "bad"])
+
+
 def fit(docs: DataFrame, most_each: int = 1000) -> QualityModel:
     """Fit the rules' reliabilities to all documents, then the scorer to a bounded sample: at
     most ``most_each`` texts that the rules hold good and as many that they hold bad, chosen
-    by a hash of the text. Without any texts every score is 0.5."""
+    by a hash of the text. Only their features, of bounded size, leave the tasks. Without any texts
+    every score is 0.5."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            n, measures, _ = _measure(batch.column("text"))
+            n, measures = _measure(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("text_hash"), pa.array(_votes(n, measures))],
                 names=["text_hash", "pattern"])
@@ -170,13 +201,17 @@ def fit(docs: DataFrame, most_each: int = 1000) -> QualityModel:
     sides = [judged.where(s).select("text_hash", "bad").distinct().orderBy("text_hash").limit(most_each)
              for s in ("bad < 0.5", "bad >= 0.5")]
     rows = (hashed.join(F.broadcast(sides[0].unionByName(sides[1])), "text_hash")
-            .dropDuplicates(["text_hash"]).select("text", "bad").collect())
+            .dropDuplicates(["text_hash"]).select("text", "bad")
+            .mapInArrow(_features, "bucket array<int>, share array<float>, gaps array<double>, bad double")
+            .toArrow())
     slim.unpersist()
-    target = np.array([r.bad for r in rows])
+    target, gaps = rows["bad"].to_numpy(), np.array(rows["gaps"].to_pylist()).reshape(-1, _GAPS)
+    bags = Bags([(np.array(b.as_py(), np.int32), np.array(s.as_py(), np.float32))
+                 for b, s in zip(rows["bucket"], rows["share"])])
     side = (target >= 0.5).astype(int)
     share = sum(c for p, c in zip(patterns.tolist(), counts.tolist()) if bad[p] >= 0.5) / counts.sum()
     weight = np.where(side == 1, share / max(side.mean(), 1e-9), (1 - share) / max(1 - side.mean(), 1e-9))
-    return train([r.text for r in rows], target, weight)
+    return train(bags, gaps, target, weight)
 
 
 def scores(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -43,7 +43,7 @@ def test_a_clean_text_is_not_called_bad_for_its_length(spark):
     prose = lambda n: " ".join(vocabulary[int(60_000 ** draw.random()) - 1] for _ in range(n))
     texts = [prose(50_000), *(prose(300) for _ in range(300)),
              *(" ".join(draw.choices(vocabulary[:12], k=300)) for _ in range(60))]
-    n, measures, _ = quality._measure(pa.array(texts[:2]))
+    n, measures = quality._measure(pa.array(texts[:2]))
     votes = quality._votes(n, measures)[:, None] // 3 ** np.arange(len(quality.RULES)) % 3
     assert not (votes == quality._BAD).any()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -67,3 +67,22 @@ def test_quality_rules_and_scorer_find_each_kind_of_junk(spark):
     assert kept.columns == odd.columns and kept.count() <= odd.count()
     none = odd.limit(0)
     assert quality.scores(none, quality.fit(none)).count() == 0
+
+
+def test_a_rule_with_many_false_alarms_loses_weight():
+    # Invented votes: three rules see one kind of bad text, and one of them also speaks against
+    # a share of all other texts.
+    def lone_vote(false_alarms: float) -> float:
+        draw = np.random.default_rng(3)
+        is_bad = draw.random(50_000) < 0.1
+        chance = np.zeros((50_000, len(quality.RULES)))
+        chance[:, 0] = np.where(is_bad, 0.8, false_alarms)
+        chance[is_bad, 1:3] = 0.8
+        votes = np.where(draw.random(chance.shape) < chance, quality._BAD, quality._GOOD)
+        patterns, counts = np.unique(votes @ 3 ** np.arange(votes.shape[1]), return_counts=True)
+        bad = dict(zip(patterns.tolist(), quality.fit_votes(patterns, counts).tolist()))
+        assert bad[0] < 0.01 and bad[3 + 9] > 0.9
+        return bad[1]
+
+    assert lone_vote(0.0001) >= 0.5
+    assert lone_vote(0.3) < 0.1
