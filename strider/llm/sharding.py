@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from strider.session import discard, materialize
 
-_KEY = "_row_key"
-
 
 def _running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
@@ -74,11 +72,22 @@ def byte_shards(docs: DataFrame, shards: int, overhead: int = 8,
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:
     """Write the documents to the new folder ``path``, one subfolder per shard. Each row is written
     once, also those without an id or with a used one: a key of its own, stored with the row,
-    leads it to its place."""
-    keyed = materialize(docs.withColumn(_KEY, F.monotonically_increasing_id()), "keyed-documents")
-    placed = byte_shards(keyed, shards, keep=(_KEY,)).select(_KEY, "shard", "slot")
-    (keyed.join(placed, _KEY).drop(_KEY).repartition(shards, "shard")
-     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
+    leads it to its place. The subfolders are named by the column ``shard``, and ``slot`` is the
+    row's place in its shard. Where the documents have such columns, underscores follow the new
+    names."""
+    taken = {name.lower() for name in docs.columns}
+
+    def free(name: str) -> str:
+        while name in taken:
+            name += "_"
+        return name
+
+    key, shard, slot = free("row_key"), free("shard"), free("slot")
+    keyed = materialize(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    placed = byte_shards(keyed, shards, keep=(key,)).select(
+        key, F.col("shard").alias(shard), F.col("slot").alias(slot))
+    (keyed.join(placed, key).drop(key).repartition(shards, shard)
+     .sortWithinPartitions(shard, slot).write.partitionBy(shard).parquet(path))
     discard(keyed)
 
 

@@ -56,6 +56,20 @@ class WaveletMatrix:
         rest = np.unpackbits(self.planes[k][block * 128:-(-at // 8)], count=at - block * _EVERY)
         return int(self.ranks[k][block]) + int(rest.sum())
 
+    def _select(self, k: int, bit: int, nth: np.ndarray) -> np.ndarray:
+        """Where in plane ``k`` the bits equal to ``bit`` with these numbers stand, from 0. Only
+        the stretches that hold them are unpacked."""
+        before = self.ranks[k].astype(np.int64)
+        if not bit:
+            before = np.arange(len(before)) * _EVERY - before
+        block = np.searchsorted(before, nth, "right") - 1
+        used, row = np.unique(block, return_inverse=True)
+        packed = self.planes[k].take(used[:, None] * 128 + np.arange(128), mode="clip")
+        same = np.flatnonzero(np.unpackbits(packed) == bit)
+        first = np.searchsorted(same, np.arange(len(used)) * _EVERY)
+        found = same[first[row] + nth - before[block]]
+        return used[found // _EVERY] * _EVERY + found % _EVERY
+
     def access(self, at: int) -> int:
         """The value at one position."""
         value = 0
@@ -87,12 +101,9 @@ class WaveletMatrix:
             return np.zeros(0, np.int64)
         low, high = self._range(value, self.n)
         at = np.arange(low, high)
-        for k in reversed(range(len(self.planes))):
+        for k in reversed(range(len(self.planes) if len(at) else 0)):
             bit = value >> (len(self.planes) - 1 - k) & 1
-            if not len(at):
-                break
-            same = np.flatnonzero(np.unpackbits(self.planes[k], count=self.n) == bit)
-            at = same[at - (self.zeros[k] if bit else 0)]
+            at = self._select(k, bit, at - (self.zeros[k] if bit else 0))
         return at
 
     def decode(self) -> np.ndarray:
@@ -169,37 +180,91 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
      .write.option("compression", "zstd").parquet(path))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per document of a written folder: doc_id, start (the number of ids in all
-    documents before it), n_tokens, ids (packed little-endian 32-bit integers)."""
+def _blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The blocks of a written folder, with the number of ids in all shards before theirs."""
     blocks = spark.read.schema(_BLOCK).parquet(path)
     # One row for each shard: a window and a broadcast bounded by the number of files.
     before = (blocks.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
               .select("shard", F.coalesce(F.sum("n").over(
                   Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)),
                   F.lit(0)).alias("shard_start")))
+    return blocks.join(F.broadcast(before), "shard")
+
+
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, WaveletMatrix]]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            r = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
+            yield r, WaveletMatrix(r["n_tokens"], r["planes"], r["ranks"], r["zeros"])
 
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per document of a written folder: doc_id, start (the number of ids in all
+    documents before it), n_tokens, ids (packed little-endian 32-bit integers)."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                r = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
-                ids = WaveletMatrix(r["n_tokens"], r["planes"], r["ranks"], r["zeros"]).decode()
-                lengths = np.array(r["lengths"], np.int64)
-                ends = np.cumsum(lengths)
-                starts = ends - lengths
-                raw = ids.astype("<u4")
-                for low in range(0, len(ends), 1000):  # smaller batches for the way back
-                    high = min(low + 1000, len(ends))
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(r["doc_ids"][low:high], pa.int64()),
-                        pa.array(starts[low:high] + (r["shard_start"] + r["local_start"])),
-                        pa.array(lengths[low:high]),
-                        pa.array([raw[a:b].tobytes() for a, b in
-                                  zip(starts[low:high], ends[low:high])], pa.binary()),
-                    ], names=["doc_id", "start", "n_tokens", "ids"])
-
-    return (blocks.join(F.broadcast(before), "shard")
-            .mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary"))
+        for r, matrix in _matrices(batches):
+            lengths = np.array(r["lengths"], np.int64)
+            ends = np.cumsum(lengths)
+            starts = ends - lengths
+            raw = matrix.decode().astype("<u4")
+            for low in range(0, len(ends), 1000):  # smaller batches for the way back
+                high = min(low + 1000, len(ends))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(r["doc_ids"][low:high], pa.int64()),
+                    pa.array(starts[low:high] + (r["shard_start"] + r["local_start"])),
+                    pa.array(lengths[low:high]),
+                    pa.array([raw[a:b].tobytes() for a, b in
+                              zip(starts[low:high], ends[low:high])], pa.binary()),
+                ], names=["doc_id", "start", "n_tokens", "ids"])
+
+    return _blocks(spark, path).mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def count_token(spark: SparkSession, path: str, token_id: int) -> int:
+    """How often a token stands in a written folder. No file is decoded."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, matrix in _matrices(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([matrix.count(token_id)], pa.int64())], names=["n"])
+
+    blocks = spark.read.schema(_BLOCK).parquet(path).select("n_tokens", "planes", "ranks", "zeros")
+    return blocks.mapInArrow(run, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
+def find_token(spark: SparkSession, path: str, token_id: int) -> DataFrame:
+    """Every occurrence of a token in a written folder: doc_id, place (its number in the
+    document, from 0) and position (its number among all ids of the folder). Only the stretches
+    of the bit planes that lead to an occurrence are unpacked."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for r, matrix in _matrices(batches):
+            at = matrix.find(token_id)
+            ends = np.cumsum(np.array(r["lengths"], np.int64))
+            doc = np.searchsorted(ends, at, "right")
+            begin = np.concatenate([[0], ends])[doc]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(r["doc_ids"], pa.int64()).take(pa.array(doc)), pa.array(at - begin),
+                 pa.array(at + (r["shard_start"] + r["local_start"]))], names=["doc_id", "place", "position"])
+
+    return _blocks(spark, path).mapInArrow(run, "doc_id long, place long, position long")
+
+
+def tokens_at(spark: SparkSession, path: str, positions: list[int]) -> dict[int, int]:
+    """The token ids at some positions of a written folder, counted over all its ids. Only blocks
+    that hold one of them are read into a task; positions beyond the end are left out."""
+    asked = np.unique(np.array(positions, np.int64))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for r, matrix in _matrices(batches):
+            begin = r["shard_start"] + r["local_start"]
+            own = asked[(asked >= begin) & (asked < begin + r["n_tokens"])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own), pa.array([matrix.access(int(k) - begin) for k in own], pa.int64())],
+                names=["position", "token_id"])
+
+    begin = F.col("shard_start") + F.col("local_start")
+    held = F.exists(F.lit(asked.tolist()).cast("array<long>"),
+                    lambda k: (k >= begin) & (k < begin + F.col("n_tokens")))
+    found = _blocks(spark, path).where(held).mapInArrow(run, "position long, token_id long")
+    return {r.position: r.token_id for r in found.collect()}
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

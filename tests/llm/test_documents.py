@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark import Broadcast
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strider.llm import contamination, neardup, packing, sharding, wavelet
@@ -44,6 +45,23 @@ def test_token_files_give_back_every_id(spark, docs):
     named = [r.doc_id for r in rows if r.doc_id is not None]
     assert named == sorted(named)
 
+    stream = np.concatenate([np.frombuffer(r.ids, "<u4") for r in rows])
+    for token in (1, int(np.bincount(stream[stream > 1]).argmax()), 49_000, 1 << 20):
+        places = np.flatnonzero(stream == token).tolist()
+        found = wavelet.find_token(spark, path, token).orderBy("position").collect()
+        assert [r.position for r in found] == places
+        assert wavelet.count_token(spark, path, token) == len(places)
+        start = {r.start + k: (r.doc_id, k) for r in rows for k in range(r.n_tokens)}
+        assert [(r.doc_id, r.place) for r in found] == [start[k] for k in places]
+    asked = [0, 499, len(stream) - 1]
+    assert wavelet.tokens_at(spark, path, [*asked, len(stream)]) == {k: stream[k] for k in asked}
+
+
+def test_no_documents_give_token_files_without_tokens(spark, docs):
+    path = run_folder(spark, "no-tokens")
+    wavelet.write_token_files(docs.limit(0), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
+    assert wavelet.read_token_files(spark, path).count() == wavelet.count_token(spark, path, 1) == 0
+
 
 def test_wavelet_matrix_answers_without_decoding():
     values = np.random.default_rng(1).integers(0, 50, 5000).astype(np.uint16)
@@ -109,6 +127,16 @@ def test_written_shards_hold_every_row_once(spark, docs):
     assert written.select("shard", "slot").distinct().count() == len(documents())
 
 
+def test_shards_of_documents_that_have_a_shard_already(spark, docs):
+    path = run_folder(spark, "shards-again")
+    named = docs.select("doc_id", "text", F.lit("a").alias("Shard"), F.lit("b").alias("slot"))
+    sharding.write_shards(named, path, 4)
+    written = spark.read.parquet(path)
+    assert Counter(map(tuple, written.select(named.columns).collect())) == Counter(
+        (row[0], row[1], "a", "b") for row in documents())
+    assert written.select("shard_", "slot_").distinct().count() == len(documents())
+
+
 def groups(rows: list[tuple]) -> Counter:
     sets = []
     for row in rows:
