@@ -27,6 +27,11 @@ def _plan(n: int, least: float, recall: float, per_bucket: int) -> tuple[int, in
     return planes, ceil(log(1 - recall) / log(1 - meet))
 
 
+def _scaled(x: np.ndarray) -> np.ndarray:
+    """The vectors with largest component 1, so that sums of products neither overflow nor vanish."""
+    return x / np.abs(x).max(1, keepdims=True)
+
+
 def _codes(planes: int, tables: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -38,7 +43,7 @@ def _codes(planes: int, tables: int, seed: int):
                 for size in np.unique(sizes):  # other lengths are other spaces
                     rows = np.flatnonzero(sizes == size)
                     sides = np.random.default_rng([seed, size]).normal(size=(size, planes * tables))
-                    bits = np.array([vectors[k] for k in rows]) @ sides > 0
+                    bits = _scaled(np.array([vectors[k] for k in rows])) @ sides > 0
                     codes[rows] = bits.reshape(-1, tables, planes) @ (1 << np.arange(planes))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("node"), batch.column("copies"), batch.column("vector"),
@@ -66,7 +71,7 @@ def _compare(rows: list[dict], least: float) -> pa.RecordBatch:
     """Links within one bucket, or between two blocks of a large one. A pair counts in the
     first table in which it meets."""
     table, block_a, block_b = rows[0]["table"], rows[0]["block_a"], rows[0]["block_b"]
-    x = np.array([r["vector"] for r in rows], np.float64)
+    x = _scaled(np.array([r["vector"] for r in rows], np.float64))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     node, copies = (np.array([r[k] for r in rows], np.int64) for k in ("node", "copies"))
     block = np.array([r["block"] for r in rows])

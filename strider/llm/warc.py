@@ -7,6 +7,8 @@ join of both gives the original WARC records back.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,14 @@ from strider.session import run_folder
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
-def _header(record_type: Column) -> Column:
+def _header(record_type: Column, captured: datetime) -> Column:
     revisit = record_type == "revisit"
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), record_type),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
                  F.lit(":"), F.col("copy").cast("string"), F.lit(">")),
+        F.lit(f"WARC-Date: {captured.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", "[\r\n]", "")),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest")),
         F.when(revisit, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
@@ -35,13 +38,15 @@ def _header(record_type: Column) -> Column:
     return F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n" + _HTTP)).cast("binary")
 
 
-def write_archive(pages: DataFrame, path: str, least_bytes: int = 100) -> None:
+def write_archive(pages: DataFrame, path: str, least_bytes: int = 100,
+                  captured: datetime | None = None) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) to the new folder ``path``.
 
     The payload is the html in UTF-8, empty for null. Of equal payloads of ``least_bytes`` or
     more, the one with the smallest page_id is a response and the others revisit it; a null id
     comes after all others. Smaller payloads are all responses. Rows alike in all three columns
-    stay separate records, numbered from 1. Other columns aren't archived.
+    stay separate records, numbered from 1. Other columns aren't archived. All records carry the
+    date ``captured``, the time of the call if none is given.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"),
@@ -58,7 +63,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 100) -> None:
         "copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
     is_first = F.col("first").isNull() | (order == F.col("first"))
     kind = F.when(F.coalesce(is_first, F.lit(False)), "response").otherwise("revisit")
-    each.select("digest", _header(kind).alias("header")).write.parquet(f"{path}/records")
+    each.select("digest", _header(kind, captured or datetime.now(UTC)).alias("header")).write.parquet(f"{path}/records")
 
 
 def _field(name: str, pattern: str) -> Column:

@@ -32,6 +32,13 @@ def test_vector_groups_equal_brute_force(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_very_large_and_very_small_vectors_link(spark):
+    rows = [(0, [1e300, 1e300]), (1, [3.0, 3.1]), (2, [1e-300, 1.1e-300]), (3, [-1e308, 1e308])]
+    got = embeddings.near_equal_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+                                        recall=0.9999).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (0, 3)}
+
+
 def test_url_rules_equal_a_direct_search(spark):
     rules = [*urls.PAGE_RULES, ("b.com", "", "block"), ("b.com", "/x", "allow"), ("b.com", "/x/y", "block")]
     pages = ["http://WWW.Example.com/en/1?q", "https://example.com/en/", "http://example.com", "x.com/en/",
@@ -63,6 +70,7 @@ def test_archive_round_trip(spark):
     for r in found:
         assert r.payload_digest == hashlib.sha256(r.payload).hexdigest() and r.payload_bytes == len(r.payload)
         head, _, block = bytes(r.record).partition(b"\r\n\r\n")
+        assert re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", head)
         length = int(re.search(rb"Content-Length: (\d+)", head)[1])
         assert len(block) == length + 4 and (r.record_type == "revisit" or r.payload in block)
     kinds = Counter((r.page_id, r.record_type, r.refers_to) for r in found)
