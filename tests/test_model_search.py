@@ -106,3 +106,30 @@ def test_classes_missing_from_the_rows_keep_their_place():
     for family in M.FAMILIES.values():
         model = M.train(family, x, y, 4, family.candidates[0].settings)
         assert M.probabilities(family, model, x).shape == (6, 4)
+
+
+def _walked(model, part, x):
+    """Class sums of a forest, tree by tree and row by row."""
+    total = np.zeros((len(x), model["value"].shape[1]))
+    for root in model["roots"][:part.get("trees")]:
+        for i, row in enumerate(x):
+            node = root
+            for _ in range(part.get("depth", int(model["depth"]))):
+                node = model["left"][node] + (row[model["feature"][node]] > model["cut"][node])
+            total[i] += model["value"][node]
+    return total
+
+
+def test_candidates_of_one_fit_share_one_walk_down_its_trees(monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(60, 4))
+    y = (x[:, 0] > 0).astype(int) + (x[:, 1] * x[:, 2] > 0)
+    model = M.fit_forest(x, y, 3, trees=12) | {"mean": np.zeros(4), "spread": np.ones(4)}
+    parts = [{"trees": t} | ({"depth": d} if d else {}) for t in (5, 12, 20) for d in (1, 3, None)]
+    walks, leaves = [], M._leaves
+    monkeypatch.setattr(M, "_leaves", lambda *a: walks.append(1) or leaves(*a))
+    found = M.part_probabilities(M.FOREST, model, parts, x[:37])
+    assert len(walks) == 12
+    for part, p in zip(parts, found):
+        expected = _walked(model, part, x[:37]) + 1e-12
+        assert np.array_equal(p, expected / expected.sum(axis=1, keepdims=True))
