@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -113,3 +114,15 @@ def test_majority_label_ties_go_to_the_earliest(spark):
     lab, cnt = majority_label(F.col("labels"))
     got = {r.id: (r.l, r.c) for r in df.select("id", lab.alias("l"), cnt.alias("c")).collect()}
     assert got == {1: ("b", 2), 2: ("a", 2), 3: (None, 2)}
+
+
+def test_functions_over_a_window_do_not_take_its_values_out_for_every_element(spark):
+    rows = spark.createDataFrame([(1, [(0.1, 0.2, 9.8)] * 3)],
+                                 "window_id long, w array<struct<acc_x double, acc_y double, acc_z double>>")
+    wide = FT.window_features_wide(rows, ["window_id"], signals=["acc_x"])
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert "lambda" in plan and not re.search(r"w#\d+\.acc_x\[", plan)
