@@ -6,10 +6,17 @@ partitioned the rows that built it. They run in the JVM as higher-order function
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def using(value: Column, f: Callable[[Column], Column]) -> Column:
+    """``f(value)`` with ``value`` computed once, even if ``f`` uses it for every element of an array."""
+    return F.transform(F.array(value), lambda v: f(v))[0]
+
+
 def array_sum(a: Column) -> Column:
     return F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strider.operators import features as FT
 from strider.operators.windows import label_windows, majority_label
+from strider.plans.windows import mean_abs_deviation, signal_to_noise
 
 
 def windows_of(spark, arrays: dict[int, list[float]]):
@@ -126,3 +127,11 @@ def test_functions_over_a_window_do_not_take_its_values_out_for_every_element(sp
     finally:
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     assert "lambda" in plan and not re.search(r"w#\d+\.acc_x\[", plan)
+
+
+def test_example_aggregates_compute_a_window_mean_once(spark):
+    rows = spark.createDataFrame([([1.0, 2.0, 6.0],)], "v array<double>")
+    found = rows.select(mean_abs_deviation(F.col("v")).alias("mad"), signal_to_noise(F.col("v")).alias("snr"))
+    assert found.first() == (2.0, pytest.approx(3.0 / np.std([1.0, 2.0, 6.0])))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "aggregate(" in plan and not re.search(r"lambda \S+ - \(aggregate\(", plan)
