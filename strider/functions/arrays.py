@@ -40,44 +40,6 @@ def sum_of_squares(a: Column) -> Column:
     return F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, x: acc + x * x)
 
 
-def quantile(sorted_a: Column, p: float) -> Column:
-    """Linearly interpolated ``p``-quantile of an ascending array, at position ``p·(n − 1)``."""
-    n = F.size(sorted_a)
-    pos = F.lit(p) * (n - 1)
-    lo = F.floor(pos).cast("int")
-    hi = F.ceil(pos).cast("int")
-    frac = pos - lo
-    a, b = sorted_a[lo], sorted_a[hi]
-    return F.when(frac >= 0.5, b - (b - a) * (1 - frac)).otherwise(a + (b - a) * frac)
-
-
-def skewness(m2: Column, m3: Column) -> Column:
-    """Biased skewness ``m3 / m2^1.5``; 0 for a constant window."""
-    return F.when(m2 > 0, m3 / F.pow(m2, 1.5)).otherwise(F.lit(0.0))
-
-
-def kurtosis(m2: Column, m4: Column) -> Column:
-    """Biased excess kurtosis ``m4 / m2² − 3``; 0 for a constant window."""
-    return F.when(m2 > 0, m4 / (m2 * m2) - 3.0).otherwise(F.lit(0.0))
-
-
-def collapse_runs(a: Column) -> Column:
-    """The array with each run of equal neighbouring values kept once."""
-    return F.filter(a, lambda x, i: (i == 0) | (x != F.get(a, i - 1)))
-
-
-def peak_heights(runs: Column, mean: Column) -> Column:
-    """Heights of the local peaks at or above ``mean``, from ``collapse_runs`` of a window.
-
-    A peak is an interior run whose neighbouring runs are both lower, so a flat top counts
-    once and a run touching either end never counts. Pass ``runs`` as a column computed in
-    an earlier projection so it is built once per window.
-    """
-    m = F.size(runs)
-    return F.filter(runs, lambda x, j: (j > 0) & (j < m - 1) & (F.get(runs, j - 1) < x)
-                    & (F.get(runs, j + 1) < x) & (x >= mean))
-
-
 def zero_crossings(a: Column, mean: Column) -> Column:
     """Times consecutive values fall on different sides of ``mean``; a value equal to the
     mean counts as not below it."""
@@ -85,8 +47,3 @@ def zero_crossings(a: Column, mean: Column) -> Column:
     idx = F.when(n > 1, F.sequence(F.lit(1), n - 1)).otherwise(F.array().cast("array<int>"))
     crossed = F.filter(idx, lambda i: (F.get(a, i) < mean) != (F.get(a, i - 1) < mean))
     return F.size(crossed).cast("long")
-
-
-def covariance_pop(a: Column, b: Column, mean_a: Column, mean_b: Column) -> Column:
-    prods = F.zip_with(a, b, lambda x, y: (x - mean_a) * (y - mean_b))
-    return array_sum(prods) / F.size(a)

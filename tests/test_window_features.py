@@ -135,3 +135,13 @@ def test_example_aggregates_compute_a_window_mean_once(spark):
     assert found.first() == (2.0, pytest.approx(3.0 / np.std([1.0, 2.0, 6.0])))
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "aggregate(" in plan and not re.search(r"lambda \S+ - \(aggregate\(", plan)
+
+
+def test_built_in_features_are_computed_by_the_batch_and_not_value_by_value(spark):
+    rng = np.random.default_rng(5)
+    arrays = {k: list(rng.normal(size=25 + k % 2)) for k in range(40)}
+    wide = FT.window_features_wide(windows_of(spark, arrays), ["window_id"])
+    assert "aggregate(" not in wide._jdf.queryExecution().optimizedPlan().toString()
+    together = {r.window_id: r for r in wide.collect()}
+    for k in (0, 1):  # alone and among others, the same to the last bit
+        assert FT.window_features_wide(windows_of(spark, {k: arrays[k]}), ["window_id"]).first() == together[k]
