@@ -55,3 +55,12 @@ def test_each_month_is_scored_by_all_earlier_ones(spark, run):
     total = spark.read.parquet(f"{run}/features").count()
     assert months[-1].train_windows + months[-1].windows == total
     assert all(a.train_windows + a.windows == b.train_windows for a, b in zip(months, months[1:]))
+
+
+def test_windows_are_numbered_in_order_without_sorting_them_all(spark):
+    sizes = {7: 3, -2: 1, 5: 4}
+    rows = spark.createDataFrame([(r, w) for r, n in sizes.items() for w in range(n)], "recording_id long, window_id long")
+    keyed = pipeline.keyed_windows(rows.repartition(5))
+    found = sorted(map(tuple, keyed.select("recording_id", "window_id", "window_key").collect()))
+    assert [k for *_, k in found] == list(range(8))
+    assert "Sort" not in keyed._jdf.queryExecution().optimizedPlan().toString()
