@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strider.ml.training import load_model
 from strider.plans import generalization, pipeline
-from strider.session import run_folder
+from strider.session import materialize, run_folder
 from strider.streaming.recognition import LiveRecognition
 
 from .conftest import data_dir
@@ -64,3 +64,12 @@ def test_windows_are_numbered_in_order_without_sorting_them_all(spark):
     found = sorted(map(tuple, keyed.select("recording_id", "window_id", "window_key").collect()))
     assert [k for *_, k in found] == list(range(8))
     assert "Sort" not in keyed._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_stored_windows_are_fitted_on_without_joining_or_writing_them_again(spark):
+    rows = materialize(spark.createDataFrame([(k, "ab"[k % 2], [float(k)], 1) for k in range(6)],
+                                             "window_key long, activity string, features array<double>, user_id long"), "test-windows")
+    data = generalization._training(rows, F.col("window_key") % 3)
+    assert data.rows.inputFiles() == rows.inputFiles() and "Join" not in data.rows._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.label_index, r.split, r.fold) for r in data.rows.orderBy("row_id").collect()] == [
+        (k % 2, "train", k % 3) for k in range(6)]
