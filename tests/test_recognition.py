@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strider.ml.training import load_model
-from strider.plans import generalization, pipeline
+from strider.plans import generalization, pipeline, windows
 from strider.session import materialize, run_folder
 from strider.streaming.recognition import LiveRecognition
 
@@ -73,3 +73,10 @@ def test_stored_windows_are_fitted_on_without_joining_or_writing_them_again(spar
     assert data.rows.inputFiles() == rows.inputFiles() and "Join" not in data.rows._jdf.queryExecution().optimizedPlan().toString()
     assert [(r.label_index, r.split, r.fold) for r in data.rows.orderBy("row_id").collect()] == [
         (k % 2, "train", k % 3) for k in range(6)]
+
+
+def test_labelled_windows_know_their_times(spark, run):
+    found = pipeline.recording_activity_predict(spark, data_dir("sf0.001"), ("start_ts", "end_ts"))
+    names = ["recording_id", "window_id", "start_ts", "end_ts"]
+    cut = windows.sliding_windows(spark, data_dir("sf0.001")).select(*names)
+    assert found.count() == cut.count() > 0 and found.select(*names).exceptAll(cut).count() == 0
