@@ -3,6 +3,8 @@ made up for the tests."""
 
 from __future__ import annotations
 
+import gzip
+
 import pytest
 from pyspark.sql import types as T
 
@@ -35,6 +37,22 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path, separator):
         read_csv_files(spark, str(tmp_path), COLUMNS, separator, "NA", strict=True).collect()
 
 
+def test_rows_stay_where_they_are_read(spark, tmp_path):
+    for name in ("a b%20.v1.csv", "c;d.csv"):
+        (tmp_path / name).write_text(f"activity,sample_id,activity\n{name},1,twice\n")
+    found = read_csv_files(spark, str(tmp_path), COLUMNS)
+    assert sorted((r.activity, r.sample_id) for r in found.collect()) == [("a b%20.v1.csv", 1), ("c;d.csv", 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_packed_files_are_read_too(spark, tmp_path):
+    with gzip.open(tmp_path / "x.y.csv.gz", "wt") as f:
+        f.write("sample_id,acc_x\n3,0.5\n")
+    (tmp_path / "damaged.csv.gz").write_bytes(b"made up for the test, not gzip")
+    assert [tuple(r) for r in read_csv_files(spark, str(tmp_path), COLUMNS).collect()] == [(3, 0.5, None, "x.y.csv.gz")]
+
+
 def test_a_folder_without_files_is_empty(spark, tmp_path):
     assert scan_uploads(spark, str(tmp_path / "none")).count() == 0
 
